@@ -123,6 +123,18 @@ def facility_category_counts(spark: SparkSession, base: str) -> DataFrame:
     return unpivot_counts(wide, KEYS, cols).select(*KEYS, "variable", "level", "n")
 
 
+def keyed_births(births: DataFrame) -> DataFrame:
+    """Cleaned, banded births of any raw frame, keyed by facility and municipality."""
+    b = B.births_for_counting(births)
+    return (b.withColumn("cnes", F.col("codestab")).withColumn("cod_mun", F.col("codmunnasc"))
+            .where(F.col("cnes").isNotNull()))
+
+
+def preterm_counts(births: DataFrame) -> DataFrame:
+    """Facility-year preterm counts of raw birth rows (one load or many)."""
+    return keyed_births(births).groupBy(*KEYS).agg(*_preterm_aggs())
+
+
 def facility_preterm_counts(spark: SparkSession, base: str) -> DataFrame:
     """Births and elective, spontaneous, term and few-visit counts per facility-year."""
     return facility_births(spark, base).groupBy(*KEYS).agg(*_preterm_aggs())

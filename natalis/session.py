@@ -43,17 +43,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
-    Jobs write their persisted tables and cut lineage there. It must be a folder
-    every executor can reach; the session must name it.
+    Jobs write their persisted tables and cut lineage there, so it must be a folder
+    every executor can reach. A cluster session must name it; only a local-mode
+    session without one gets a fresh folder of its own on this machine.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for persisted tables"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for persisted tables")
+        import tempfile
+        d = tempfile.mkdtemp(prefix="natalis-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
+    return (sc.getCheckpointDir() or d).rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

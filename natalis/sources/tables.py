@@ -28,3 +28,13 @@ def read_in_file_order(spark: SparkSession, base: str, name: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+
+
+def stream_path(base: str, name: str) -> str:
+    """A glob that matches exactly the table's Parquet file or folder.
+
+    Streaming file sources watch folders or globs; a glob over the last character
+    lets one delivered file be read as a stream without copying it.
+    """
+    p = table_path(base, name)
+    return f"{p[:-1]}[{p[-1]}]"
