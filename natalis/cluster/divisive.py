@@ -107,7 +107,9 @@ def divisive(points: DataFrame, id_col: str, cols: list[str], max_k: int = 8,
     else:
         score = {0: _sse_of(lab, cols, 0)}
     snaps = [lab.select("id", F.lit(1).alias("k"), F.col("leaf").alias("cluster"))]
-    for step in range(1, max_k):
+    step = 0
+    while len(snaps) < max_k:
+        step += 1
         splittable = {c: v for c, v in score.items() if sizes[c] > 1}
         if not splittable:
             break
@@ -117,9 +119,8 @@ def divisive(points: DataFrame, id_col: str, cols: list[str], max_k: int = 8,
             if sizes[target] > max_split_rows:
                 raise ValueError(f"cluster of {sizes[target]} rows exceeds max_split_rows; "
                                  "use method='two_means'")
-            part = (lab.where(F.col("leaf") == target).select("id", *cols)
-                    .groupBy(F.lit(target).alias("_g")).applyInPandas(
-                        lambda pdf: _split_task(cols)(pdf.drop(columns=["_g"])), SPLIT_SCHEMA))
+            part = (lab.where(F.col("leaf") == target).select("id", *cols, F.lit(target).alias("_g"))
+                    .groupBy("_g").applyInPandas(_split_task(cols), SPLIT_SCHEMA))
             part = part.checkpoint()
             stats = part.groupBy("side").agg(F.count(F.lit(1)).alias("n"),
                                              F.first("diam").alias("diam")).collect()
@@ -142,7 +143,7 @@ def divisive(points: DataFrame, id_col: str, cols: list[str], max_k: int = 8,
             score[target], score[new_id] = diam[0], diam[1]
         else:
             score[target], score[new_id] = _sse_of(lab, cols, target), _sse_of(lab, cols, new_id)
-        snaps.append(lab.select("id", F.lit(step + 1).alias("k"), F.col("leaf").alias("cluster")))
+        snaps.append(lab.select("id", F.lit(len(snaps) + 1).alias("k"), F.col("leaf").alias("cluster")))
     out = snaps[0]
     for s in snaps[1:]:
         out = out.unionByName(s)

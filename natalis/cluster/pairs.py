@@ -46,10 +46,15 @@ def make_blocks(points: DataFrame, id_col: str, cols: list[str], extras: list[st
         "block",
         F.transform("pts", lambda p: p["id"]).alias("ids"),
         F.flatten(F.transform("pts", lambda p: p["x"])).alias("x"),
-        *[F.transform("pts", lambda p, e=e: p[e]).alias(e) for e in extras])
+        *[F.transform("pts", _field(e)).alias(e) for e in extras])
     return blocks, nb
 
 
+def _field(name: str):
+    """One-argument lambda extracting a struct field, for ``transform``."""
+    return lambda p: p[name]
+
+
 def pair_table(blocks: DataFrame, nb: int, extras: list[str] = (), upper: bool = False) -> DataFrame:
     """Every block pair with both blocks' contents, spread over tasks."""
     spark = blocks.sparkSession
