@@ -167,7 +167,7 @@ def preterm_rates_by_state_year(spark: SparkSession, base: str) -> DataFrame:
         _rate("tipopremat_espontaneo").alias("rate_espontaneo"),
         _rate("tipopremat_eletivo").alias("rate_eletivo"),
         F.try_divide(
-            F.sum(F.when(F.col("vinc_sus") == 1, F.col("n_cnes"))).cast("double"),
+            F.sum(F.when(F.col("vinc_sus") == 1, F.col("n_cnes")).otherwise(0)).cast("double"),
             F.sum(F.when(F.col("vinc_sus").isNotNull(), F.col("n_cnes")))).alias("share_public"))
 
 
