@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from natalis.operators import ranks
 
@@ -113,7 +114,7 @@ def rank_sum_exact_p(w: float, na: int, nb: int) -> float:
     return float(min(2.0 * p, 1.0))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _rank_sum_p(w: pd.Series, na: pd.Series, nb: pd.Series, ties: pd.Series,
                 exact: pd.Series) -> pd.Series:
     out = []
@@ -127,7 +128,7 @@ def _rank_sum_p(w: pd.Series, na: pd.Series, nb: pd.Series, ties: pd.Series,
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _two_sided_normal(z: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else min(1.0, 2.0 * normal_sf(abs(v))) for v in z],
                      dtype="float64")
@@ -166,13 +167,13 @@ def rank_sum_test(df: DataFrame, group: str, a, b, columns: list[str]) -> DataFr
                                  _two_sided_normal("z")).alias("p"))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(a) or pd.isna(b) else min(1.0, 2.0 * t_sf(abs(a), b))
                       for a, b in zip(t, df)], dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_q975(df: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else t_quantile(0.975, v) for v in df], dtype="float64")
 
