@@ -65,7 +65,14 @@ def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
     one row per group with ``n`` and one column per probability.
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    cum = cumulative_counts(value_counts(df, groups, value), groups, value, ranges)
+    return quantiles_of_counts(value_counts(df, groups, value).cache(), groups, value, probs,
+                               names, ranges)
+
+
+def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
+                        names: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows."""
+    cum = cumulative_counts(counts, groups, value, ranges).cache()
     sizes = cum.groupBy(*groups).agg(F.max("n").alias("n"))
     # 1-based ranks of the two order statistics around each position.
     targets = []
@@ -99,10 +106,10 @@ def box_stats(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     Quartiles interpolate linearly; whiskers are the most extreme values within 1.5
     times the interquartile range of the quartiles; outliers lie beyond.
     """
-    q = quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    vc = value_counts(df, groups, value).cache()
+    q = quantiles_of_counts(vc, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
-    vc = value_counts(df, groups, value)
     j = join_on_groups(vc, q.select(*groups, "_lo", "_hi"), groups)
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))

@@ -73,9 +73,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hint ``df`` only if it has at most ``max_rows`` rows.
 
-    The count runs on the (small) table itself; beyond the bound the table is
-    returned unhinted and Spark plans a shuffle join instead.
+    The table is cached and counted (it is small, or it would not be offered);
+    beyond the bound it is returned unhinted and Spark plans a shuffle join.
     """
+    df = df.cache()
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

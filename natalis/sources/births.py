@@ -42,7 +42,8 @@ def latest_loads(births: DataFrame) -> DataFrame:
     rows are never shuffled for this step.
     """
     newest = births.groupBy("ano").agg(F.max("loaded_at").alias("loaded_at"))
-    return births.join(bounded_broadcast(newest, MAX_LOADS), ["ano", "loaded_at"], "left_semi")
+    # One row per year: bounded by the calendar, so it is broadcast unconditionally.
+    return births.join(F.broadcast(newest), ["ano", "loaded_at"], "left_semi")
 
 
 RAW_OUTPUT = ["ano", "source_file", *specs.RAW_BIRTH_FIELDS]
