@@ -14,7 +14,7 @@ from natalis import specs
 from natalis.cluster import features as FE
 from natalis.cluster import kmeans as KM
 from natalis.plans import facility as P
-from natalis.session import output_path
+from natalis.session import output_path, scratch_path
 from natalis.cluster import density as DEN
 from natalis.cluster import divisive as DIV
 from natalis.cluster import medoids as MED
@@ -33,15 +33,22 @@ KMEANS_SEED = 777
 
 
 def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR) -> DataFrame:
-    """Write the facility features to the shared folder and read them back."""
-    path = output_path(spark, "facility_features", P.panel_slug(base), str(year))
-    FE.facility_features(P.core_panel_frame(spark, base), year).write.mode("overwrite").parquet(path)
+    """Build the facility features once, write them to a fresh path, and read them back.
+
+    Each call gets its own folder under the shared checkpoint folder, so a clustering
+    job's iterations read a fixed table that no later job overwrites.
+    """
+    path = scratch_path(spark, f"facility_features-{P.panel_slug(base)}-{year}")
+    FE.facility_features(P.core_panel_frame(spark, base), year).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def facility_features(spark: SparkSession, base: str) -> DataFrame:
-    """Standardised six-feature vector per 2020 facility (persisted for the clustering jobs)."""
-    return features_table(spark, base)
+    """Standardised six-feature vector per 2020 facility, written as the features table."""
+    feats = FE.facility_features(P.core_panel_frame(spark, base), specs.STUDY_YEAR)
+    path = output_path(spark, "facility_features", P.panel_slug(base))
+    feats.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def kmeans_labels(spark: SparkSession, feats: DataFrame, k: int = KMEANS_K,
@@ -65,9 +72,8 @@ def segment_facilities(spark: SparkSession, base: str) -> DataFrame:
 
     Writes the labels and the profile table; returns the profile.
     """
-    labels = kmeans_facilities(spark, base)
-    feats = spark.read.parquet(output_path(spark, "facility_features", P.panel_slug(base),
-                                           str(specs.STUDY_YEAR)))
+    feats = features_table(spark, base)
+    labels = _save(spark, kmeans_labels(spark, feats), base, "kmeans_labels")
     rows = kept_panel_rows(spark, base)
     j = feats.join(labels, "cnes").join(rows.select("cnes", "tipopremat_espontaneo",
                                                     "tipopremat_eletivo", "n_births"), "cnes")
