@@ -241,11 +241,11 @@ def _link_panel(spark: SparkSession, base: str, counts: DataFrame) -> DataFrame:
     prof = municipality_profile(spark, base).select(
         "cod_mun", "nome_mun", "nome_uf", "sigla_uf", "tipo_cnes", "idhm_2010_municipio",
         "idhm_2010_estado", "indice_de_gini_2010_municipio", "indice_de_gini_2010_estado")
-    reg = link.facility_registry_link(
-        counts.select(*KEYS, "n_cnes"), december_snapshot(spark, base)
-    ).select(*KEYS, "vinc_sus")
+    # The snapshot has one row per (cnes, ano), so this left join keeps every
+    # facility-year once and the facts are aggregated only once.
+    snap = december_snapshot(spark, base).select("cnes", "ano", "cod_mun", "vinc_sus")
     j = (counts.join(bounded_broadcast(prof, 4 * link.MAX_DIMENSION_ROWS), "cod_mun", "left")
-         .join(reg, KEYS, "left"))
+         .join(snap, ["cnes", "ano", "cod_mun"], "left"))
     return j.withColumn("chave_id", composite_key(F.col("cod_mun"), F.col("cnes")))
 
 
