@@ -71,7 +71,7 @@ def attach_geo_class(linked: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def municipality_geo_class(linked: DataFrame, geo: DataFrame) -> DataFrame:
-    """Rural, intermediate or urban class of each municipality (contract columns)."""
+    """Rural, intermediate or urban class of each municipality: code, name, state, class."""
     return attach_geo_class(linked, geo).select(
         "cod_mun", "nome_mun", "sigla_uf", "class_geo", "tipo_cnes")
 

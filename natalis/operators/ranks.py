@@ -69,9 +69,33 @@ def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
                                names, ranges)
 
 
+# Largest number of distinct values per group for which a group's quantiles are
+# computed by Spark's exact ``percentile`` aggregate, which holds a group's distinct
+# values (with their counts) in memory; larger groups use the range method.
+IN_MEMORY_DISTINCT_MAX = 200_000
+
+
 def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
                         names: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows."""
+    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows.
+
+    Groups are checked first: when no group has more than ``IN_MEMORY_DISTINCT_MAX``
+    distinct values, one weighted ``percentile`` aggregate answers exactly; otherwise
+    the range method below keeps every task bounded.
+    """
+    widest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if widest <= IN_MEMORY_DISTINCT_MAX:
+        agg = counts.groupBy(*groups).agg(
+            F.sum("cnt").alias("n"),
+            F.percentile(F.col(value).cast("double"), F.lit(list(probs)), F.col("cnt")).alias("_q"))
+        return agg.select(*groups, "n", *[F.col("_q")[i].cast("double").alias(nm)
+                                          for i, nm in enumerate(names)])
+    return _quantiles_by_ranges(counts, groups, value, probs, names, ranges)
+
+
+def _quantiles_by_ranges(counts: DataFrame, groups: list[str], value: str, probs: list[float],
+                         names: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Exact quantiles through range offsets and in-range windows (any group size)."""
     cum = cumulative_counts(counts, groups, value, ranges).cache()
     sizes = cum.groupBy(*groups).agg(F.max("n").alias("n"))
     # 1-based ranks of the two order statistics around each position.

@@ -201,3 +201,18 @@ def test_t_distribution_helpers():
     assert inference.t_quantile(0.975, 1e6) == pytest.approx(1.959964, abs=1e-4)
     assert inference.normal_sf(1.959964) == pytest.approx(0.025, abs=1e-6)
     assert math.isclose(inference.betainc(2, 3, 1.0), 1.0)
+
+
+def test_range_method_matches_in_memory_percentile(spark):
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.exponential(size=2000), 3)
+    df = spark.createDataFrame([("a" if i % 3 else "b", float(v)) for i, v in enumerate(vals)],
+                               "g string, v double")
+    counts = ranks.value_counts(df, ["g"], "v").cache()
+    a = {r["g"]: r for r in ranks.quantiles_of_counts(counts, ["g"], "v", [0.25, 0.5, 0.9],
+                                                      ["a", "b", "c"]).collect()}
+    b = {r["g"]: r for r in ranks._quantiles_by_ranges(counts, ["g"], "v", [0.25, 0.5, 0.9],
+                                                       ["a", "b", "c"], ranges=8).collect()}
+    for g in a:
+        assert (a[g]["a"], a[g]["b"], a[g]["c"], a[g]["n"]) == pytest.approx(
+            (b[g]["a"], b[g]["b"], b[g]["c"], b[g]["n"]))
