@@ -166,6 +166,10 @@ def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], res
         for m, c in got.items():
             seeds[m].append(c)
     centers = {m: np.array(c) for m, c in seeds.items() if len(c) == spec[m][0]}
+    missing = sorted({spec[m][0] for m in spec if m not in centers})
+    if missing:
+        pts.unpersist()
+        raise ValueError(f"fewer distinct points than clusters for k = {missing}")
     previous: dict[int, np.ndarray] = {}
     final: dict[int, tuple[np.ndarray, float]] = {}
     active = dict(centers)
