@@ -12,6 +12,7 @@ from natalis.functions.clean import (
     band,
     blank_to_null,
     classify_preterm,
+    collapse_levels,
     decode,
     label_flag,
     null_out_of_range,
@@ -20,7 +21,7 @@ from natalis.functions.clean import (
 )
 
 __all__ = [
-    "band", "blank_to_null", "canonical_id", "classify_preterm", "composite_key",
+    "band", "blank_to_null", "collapse_levels", "canonical_id", "classify_preterm", "composite_key",
     "decode", "label_flag", "normalize_name", "null_out_of_range", "null_sentinels",
     "parse_int", "strip_check_digit", "suffix_labels", "trim_ws",
 ]

@@ -82,3 +82,11 @@ def classify_preterm(
 def label_flag(c: Column, no: str = "Não", yes: str = "Sim") -> Column:
     """``no`` for 0, ``yes`` for any other value, NULL for NULL."""
     return F.when(c == 0, F.lit(no)).when(c != 0, F.lit(yes))
+
+
+def collapse_levels(c: Column, groups: dict[str, list[str]]) -> Column:
+    """Merge labels into coarser levels: ``{new_level: [old labels]}``; others give NULL."""
+    out = None
+    for new, olds in groups.items():
+        out = F.when(c.isin(olds), F.lit(new)) if out is None else out.when(c.isin(olds), F.lit(new))
+    return out

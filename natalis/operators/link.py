@@ -104,3 +104,13 @@ def facility_registry_link(totals: DataFrame, snapshot: DataFrame) -> DataFrame:
     return j.select("cod_mun", "cnes", "ano", "n_cnes", "vinc_sus", "def_tp_prest",
                     "salas_parto_normal", "leitos_prepartos",
                     F.coalesce(F.col("_m"), F.lit(False)).alias("matched"))
+
+
+def attach_boundaries(df: DataFrame, boundaries: DataFrame, code: str = "cod_mun") -> DataFrame:
+    """Every boundary polygon with the rows of ``df`` for its municipality (left join).
+
+    ``df`` should already be aggregated to one row per municipality; the polygon is
+    carried as opaque well-known-binary.
+    """
+    bnd = boundaries.select("code_muni", "geom", F.substring("code_muni", 1, 6).alias(code))
+    return bnd.join(df, code, "left")

@@ -6,9 +6,8 @@ import re
 import unicodedata
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
@@ -73,10 +72,57 @@ def to_shares(df: DataFrame, columns: list[str], total: str, scale: float = 1.0,
         for c in columns})
 
 
-def keep_first(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
-    """First row per key under an explicit order."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def keep_first(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """First row per key under an explicit order (ascending, NULLs first).
+
+    Chosen by a ``min_by`` aggregate, so partial aggregation keeps one candidate per
+    key and partition: a key holding a third of all rows is never one task's job.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in order_by])).alias("_p"))
+    return picked.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in rest])
+
+
+def filter_period(df: DataFrame, years: int | tuple[int, int] | list[int], year_col: str = "ano",
+                  states: list[str] | None = None, state_col: str = "sigla_uf") -> DataFrame:
+    """Rows of one year, an inclusive range ``(first, last)`` or a list, optionally some states."""
+    y = F.col(year_col)
+    if isinstance(years, tuple):
+        cond = y.between(years[0], years[1])
+    elif isinstance(years, list):
+        cond = y.isin(years)
+    else:
+        cond = y == years
+    if states is not None:
+        cond = cond & F.col(state_col).isin(states)
+    return df.where(cond)
+
+
+def override_values(df: DataFrame, key: str, column: str, patches: dict) -> DataFrame:
+    """Replace ``column`` with a fixed value for the listed keys."""
+    c = F.col(column)
+    for k, v in patches.items():
+        c = F.when(F.col(key) == k, F.lit(v)).otherwise(c)
+    return df.withColumn(column, c)
+
+
+def join_panels(base: DataFrame, panels: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Left-join separately built count tables on ``keys``, NULL keys matching each other."""
+    out = base
+    for p in panels:
+        cond = [out[k].eqNullSafe(p[k]) for k in keys]
+        rest = [c for c in p.columns if c not in keys]
+        out = out.join(p, cond, "left").select(*[out[c] for c in out.columns], *[p[c] for c in rest])
+    return out
+
+
+def pooled_rates(df: DataFrame, by: list[str], events: list[str], total: str,
+                 prefix: str = "rate_") -> DataFrame:
+    """Per group: summed events over summed total (a ratio of sums), with the total."""
+    return df.groupBy(*by).agg(
+        F.sum(total).alias(total),
+        *[F.try_divide(F.sum(e).cast("double"), F.sum(total)).alias(f"{prefix}{e}") for e in events])
 
 
 def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:

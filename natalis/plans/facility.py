@@ -61,8 +61,8 @@ def dimension(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- count specs
 
 @lru_cache(maxsize=1)
-def _long_levels() -> tuple[tuple[str, str, str, list[str]], ...]:
-    """(column alias, variable, level, labels) of every decoded and banded level."""
+def _long_levels() -> tuple[tuple[str, str, str, str], ...]:
+    """(column alias, variable, level, source column) of every decoded and banded level."""
     out = []
     for var in specs.DECODED_COUNT_VARIABLES:
         labels = list(dict.fromkeys(specs.CODEBOOKS[var.upper()].values()))
@@ -78,10 +78,6 @@ def _long_levels() -> tuple[tuple[str, str, str, list[str]], ...]:
     return tuple(out)
 
 
-def _long_spec() -> dict:
-    return {alias: (col, [("", [lv])]) for alias, _, lv, col in _long_levels()}
-
-
 def _long_count_frame(fb: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_cnes")]
     for alias, _, lv, col in _long_levels():

@@ -84,10 +84,6 @@ def ingest_birth_loads(spark: SparkSession, loads: DataFrame, table_path: str) -
     return spark.read.parquet(table_path).select(*RAW_OUTPUT)
 
 
-def _gestation(df: DataFrame) -> Column:
-    return trim_ws(df["GESTACAO"])
-
-
 def cleaned_columns() -> dict[str, Column]:
     """Expressions of the cleaned birth fields, keyed by lower-case output name."""
     out: dict[str, Column] = {
@@ -123,7 +119,7 @@ def clean_births(births: DataFrame) -> DataFrame:
     return births.select(*[cols[c].alias(c) for c in CLEAN_ORDER])
 
 
-def classified_columns(clean: DataFrame, raw: DataFrame | None = None) -> dict[str, Column]:
+def classified_columns(clean: DataFrame) -> dict[str, Column]:
     """Banded numeric fields and preterm type, over a frame holding cleaned columns.
 
     ``clean`` must also carry ``gest_code``, ``induced_code`` and ``prelabour_code``

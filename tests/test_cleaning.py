@@ -110,3 +110,25 @@ def test_latest_load_replaces_year(spark):
     assert got == [(2018, "DN2018_v2.csv.gz")] * 2 + [(2020, "DN2020.csv.gz")]
     late = B.late_birth_records(df).first()
     assert (late["n_previous"], late["n_latest"], late["n_only_latest"], late["n_only_previous"]) == (3, 2, 0, 1)
+
+
+def test_keep_first_and_period_and_patches(spark):
+    from natalis.operators.reshape import filter_period, keep_first, override_values, pooled_rates
+    df = spark.createDataFrame([("a", "2", 2020, 1.0), ("a", "1", 2020, 2.0), ("b", "3", 2019, 3.0)],
+                               "k string, o string, ano int, v double")
+    got = {r["k"]: r["v"] for r in keep_first(df, ["k"], ["o"]).collect()}
+    assert got == {"a": 2.0, "b": 3.0}
+    assert filter_period(df, (2020, 2020)).count() == 2 and filter_period(df, [2019]).count() == 1
+    assert override_values(df, "k", "v", {"b": 9.0}).where("k = 'b'").first()["v"] == 9.0
+    r = pooled_rates(spark.createDataFrame([("x", 1, 10), ("x", 30, 100)], "g string, e long, n long"),
+                     ["g"], ["e"], "n").first()
+    assert abs(r["rate_e"] - 31 / 110) < 1e-12
+
+
+def test_collapse_levels(spark):
+    from natalis.functions.clean import collapse_levels
+    df = spark.createDataFrame([("branca",), ("parda",), ("indígena",), ("x",)], "r string")
+    groups = {"branca_amarela": ["branca", "amarela"], "preta_parda": ["preta", "parda"],
+              "indigena": ["indígena"]}
+    got = [r[0] for r in df.select(collapse_levels(F.col("r"), groups)).collect()]
+    assert got == ["branca_amarela", "preta_parda", "indigena", None]
