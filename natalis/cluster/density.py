@@ -19,17 +19,32 @@ from pyspark.sql.window import Window
 from natalis.cluster import pairs
 
 
+def _axis(points: DataFrame, cols: list[str]) -> np.ndarray:
+    """Direction of largest spread (first principal axis), for range blocks."""
+    from natalis.cluster.projection import principal_axes
+    _, vals, vecs = principal_axes(points, cols)
+    axis = vecs[:, 0]
+    if not np.all(np.isfinite(axis)):
+        axis = np.ones(len(cols)) / np.sqrt(len(cols))
+    return axis / np.linalg.norm(axis)
+
+
 def neighbour_counts(points: DataFrame, id_col: str, cols: list[str], eps: float,
-                     block_rows: int = pairs.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Points within ``eps`` of each point, counting itself: ``(id, n_neighbours)``."""
-    blocks, nb = pairs.make_blocks(points, id_col, cols, block_rows=block_rows)
+                     block_rows: int = pairs.DEFAULT_BLOCK_ROWS, axis=None) -> DataFrame:
+    """Points within ``eps`` of each point, counting itself: ``(id, n_neighbours)``.
+
+    Blocks are ranges along ``axis``; block pairs farther apart than ``eps`` along it
+    are skipped, which is exact.
+    """
+    axis = _axis(points, cols) if axis is None else axis
+    blocks, nb = pairs.make_sorted_blocks(points, id_col, cols, axis, block_rows=block_rows)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("c", T.LongType())])
 
     def fn(same, a, b):
         d = pairs.distances(a["x"], b["x"])
         return pd.DataFrame({"id": a["ids"], "c": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    return (pairs.map_pairs(pairs.pair_table(blocks, nb), len(cols), fn, schema)
+    return (pairs.map_pairs(pairs.radius_pair_table(blocks, nb, eps), len(cols), fn, schema)
             .groupBy("id").agg(F.sum("c").alias("n_neighbours")))
 
 
@@ -41,13 +56,14 @@ def _find(parent: dict, x):
 
 
 def core_links(points: DataFrame, id_col: str, cols: list[str], eps: float,
-               block_rows: int = pairs.DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+               block_rows: int = pairs.DEFAULT_BLOCK_ROWS, axis=None) -> tuple[DataFrame, DataFrame]:
     """Core-core spanning-forest edges and the smallest core neighbour of non-core points.
 
     ``points`` must carry a boolean ``is_core``. Returns ``(edges(src, dst),
     border(id, core))``.
     """
-    blocks, nb = pairs.make_blocks(points, id_col, cols, ["is_core"], block_rows)
+    axis = _axis(points, cols) if axis is None else axis
+    blocks, nb = pairs.make_sorted_blocks(points, id_col, cols, axis, ["is_core"], block_rows)
     schema = T.StructType([T.StructField("kind", T.StringType()), T.StructField("u", T.StringType()),
                            T.StructField("v", T.StringType())])
 
@@ -76,7 +92,7 @@ def core_links(points: DataFrame, id_col: str, cols: list[str], eps: float,
             rows.append(("border", a["ids"][i], min(b["ids"][cand[i]])))
         return pd.DataFrame(rows, columns=["kind", "u", "v"]) if rows else None
 
-    out = pairs.map_pairs(pairs.pair_table(blocks, nb, ["is_core"]), len(cols), fn, schema,
+    out = pairs.map_pairs(pairs.radius_pair_table(blocks, nb, eps, ["is_core"]), len(cols), fn, schema,
                           ["is_core"]).cache()
     edges = out.where(F.col("kind") == "edge").select(F.col("u").alias("src"), F.col("v").alias("dst"))
     border = (out.where(F.col("kind") == "border").groupBy(F.col("u").alias("id"))
@@ -118,10 +134,11 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float = 1.18, m
     Clusters are numbered 1, 2, ... in order of the smallest id among their core
     points; a border point joins the cluster of its smallest core neighbour.
     """
-    counts = neighbour_counts(points, id_col, cols, eps, block_rows)
+    axis = _axis(points, cols)
+    counts = neighbour_counts(points, id_col, cols, eps, block_rows, axis)
     p = (points.join(counts.withColumnRenamed("id", id_col), id_col)
          .withColumn("is_core", F.col("n_neighbours") >= min_pts)).cache()
-    edges, border = core_links(p, id_col, cols, eps, block_rows)
+    edges, border = core_links(p, id_col, cols, eps, block_rows, axis)
     cores = p.where("is_core").select(F.col(id_col).cast("string").alias("id"))
     comp = connected_components(cores, edges)
     first = comp.groupBy("comp").agg(F.min("id").alias("_first"))
