@@ -120,3 +120,24 @@ def test_state_indicators_patch(spark, base):
     for r in got:
         if r["nome_uf"] in names:
             assert r["idhm_estado"] == 0.5
+
+
+def test_correlation_screen_matches_dense_computation(spark, odd):
+    got = {(r["variable"], r["level"], r["outcome"]): r for r in report.correlation_screen(spark, odd).collect()}
+    cat = facility.facility_category_counts(spark, odd).where("ano = 2020").toPandas()
+    pre = facility.facility_preterm_counts(spark, odd).where("ano = 2020").toPandas()
+    keys = ["cod_mun", "cnes", "ano"]
+    pre = pre.set_index(keys)
+    y = {"espontaneo": pre["tipopremat_espontaneo"] / pre["n_cnes"],
+         "eletivo": pre["tipopremat_eletivo"] / pre["n_cnes"]}
+    cat = cat[~cat["variable"].isin(specs.SCREEN_EXCLUDED_VARIABLES)]
+    for (var, lv), g in cat.groupby(["variable", "level"]):
+        x = g.set_index(keys)["n"].reindex(pre.index).fillna(0) / pre["n_cnes"]
+        for o, yy in y.items():
+            r = got[(var, lv, o)]
+            assert r["n"] == len(pre)
+            if x.std() == 0 or yy.std() == 0:
+                assert r["r"] is None
+            else:
+                assert r["r"] == pytest.approx(np.corrcoef(x, yy)[0, 1], abs=1e-9)
+    assert len(got) == 2 * cat.groupby(["variable", "level"]).ngroups
