@@ -26,6 +26,9 @@ from natalis.session import bounded_broadcast
 # Loads are files: at most a handful per year, so their list is broadcast.
 MAX_LOADS = 100_000
 
+# Rows per written Parquet file of the births table.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def load_index(births: DataFrame) -> DataFrame:
     """Distinct loads ``(ano, loaded_at)`` ranked newest first within each year."""
@@ -77,9 +80,11 @@ def ingest_birth_loads(spark: SparkSession, loads: DataFrame, table_path: str) -
             return spark.read.parquet(table_path).select(*RAW_OUTPUT)
         chosen = spark.createDataFrame(years, "ano int, loaded_at timestamp")
         incoming = incoming.join(F.broadcast(chosen), ["ano", "loaded_at"], "left_semi")
+    # No shuffle by year: a year is far too big for one task. Each task writes its
+    # own files into the year folders it holds, capped in size by record count.
     (incoming.select("source_file", "loaded_at", *specs.RAW_BIRTH_FIELDS, "ano")
-     .repartition("ano", "source_file")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("ano").parquet(table_path))
     return spark.read.parquet(table_path).select(*RAW_OUTPUT)
 
