@@ -25,21 +25,39 @@ from natalis.cluster import validity as VAL
 from natalis.operators import inference as INF
 from natalis.operators import ranks as RK
 from natalis.sources.delimited import write_delimited
-from natalis.sources.tables import read_table
+from natalis.sources.tables import input_version, read_table
 
 KMEANS_K = 4
 KMEANS_RESTARTS = 25
 KMEANS_SEED = 777
 
 
+PANEL_INPUTS = ["birth_records", "registry_pages", "territorial_directory", "socioeconomic",
+                "geo_classes"]
+
+# Feature tables written in this session, by (base, year, input fingerprint).
+_FEATURES: dict[tuple, str] = {}
+
+
 def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR) -> DataFrame:
-    """Build the facility features once, write them to a fresh path, and read them back.
+    """The facility features, written once per set of inputs and read back.
 
-    Each call gets its own folder under the shared checkpoint folder, so a clustering
-    job's iterations read a fixed table that no later job overwrites.
+    The table goes to its own folder under the shared checkpoint folder, so a
+    clustering job's iterations read a fixed table that no later job overwrites.
+    Jobs of the same session on unchanged inputs (same files, sizes and times)
+    reuse it instead of rebuilding the panel.
     """
+    version = input_version(spark, base, PANEL_INPUTS)
+    key = (base, year, version)
+    if version is not None and key in _FEATURES:
+        try:
+            return spark.read.parquet(_FEATURES[key])
+        except Exception:
+            _FEATURES.pop(key, None)
     path = scratch_path(spark, f"facility_features-{P.panel_slug(base)}-{year}")
     FE.facility_features(P.core_panel_frame(spark, base), year).write.parquet(path)
+    if version is not None:
+        _FEATURES[key] = path
     return spark.read.parquet(path)
 
 

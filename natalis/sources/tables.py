@@ -38,3 +38,27 @@ def stream_path(base: str, name: str) -> str:
     """
     p = table_path(base, name)
     return f"{p[:-1]}[{p[-1]}]"
+
+
+def input_version(spark: SparkSession, base: str, names: list[str]) -> str | None:
+    """A fingerprint of the named tables' files (paths, sizes, modification times).
+
+    Lets a job reuse a table it derived earlier in the session from the same inputs.
+    Returns None where the file system cannot be asked (then nothing is reused).
+    """
+    import hashlib
+
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        parts = []
+        for n in names:
+            p = jvm.org.apache.hadoop.fs.Path(table_path(base, n))
+            fs = p.getFileSystem(conf)
+            status = fs.getFileStatus(p)
+            entries = fs.listStatus(p) if status.isDirectory() else [status]
+            for st in entries:
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
+    except Exception:
+        return None
