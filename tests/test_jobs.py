@@ -141,3 +141,25 @@ def test_correlation_screen_matches_dense_computation(spark, odd):
             else:
                 assert r["r"] == pytest.approx(np.corrcoef(x, yy)[0, 1], abs=1e-9)
     assert len(got) == 2 * cat.groupby(["variable", "level"]).ngroups
+
+
+def test_stream_loads_one_per_batch_in_any_order(spark, odd):
+    import os
+    import time
+
+    from natalis.streaming.loads import run_panel_upsert
+
+    raw = read_table(spark, odd, "birth_records")
+    files = [r["source_file"] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    # Deliver the corrected 2018 load before the original one: the later-arriving
+    # older load must change nothing.
+    order = sorted(files, key=lambda f: (f != "DN2018_v2.csv.gz", f))
+    work = tempfile.mkdtemp(prefix="natalis-stream-")
+    landing = os.path.join(work, "landing")
+    for i, f in enumerate(order):
+        raw.where(F.col("source_file") == f).coalesce(1).write.parquet(os.path.join(landing, f"load={i:03d}"))
+        time.sleep(0.05)
+    got = run_panel_upsert(spark, landing + "/*", raw.schema, os.path.join(work, "table"),
+                           os.path.join(work, "ck"), files_per_batch=1)
+    want = facility.facility_preterm_counts(spark, odd).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
