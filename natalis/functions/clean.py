@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +14,13 @@ def blank_to_null(c: Column) -> Column:
 
 
 def parse_int(c: Column) -> Column:
-    """Whole number from text; text that is not an integer gives NULL."""
-    return trim_ws(c).try_cast("int")
+    """Whole number from text; text that is not an integer gives NULL.
+
+    The cast itself ignores ASCII blanks at the ends, so text it accepts parses to
+    the same number after trimming; only the rest is trimmed of other white space
+    and cast again, which keeps the common case to one cast.
+    """
+    return F.coalesce(c.try_cast("int"), trim_ws(c).try_cast("int"))
 
 
 def null_sentinels(c: Column, sentinels: list[int]) -> Column:
@@ -35,10 +38,22 @@ def null_out_of_range(c: Column, high: int | None = None, low: int | None = None
     return F.when(cond, c)
 
 
+def _lookup(c: Column, codebook: dict[str, str]) -> Column:
+    out = None
+    for code, label in codebook.items():
+        out = F.when(c == code, F.lit(label)) if out is None else out.when(c == code, F.lit(label))
+    return out
+
+
 def decode(c: Column, codebook: dict[str, str]) -> Column:
-    """Label of a code, comparing trimmed text; codes outside the codebook give NULL."""
-    mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(codebook.items())])
-    return F.try_element_at(mapping, trim_ws(c))
+    """Label of a code, comparing trimmed text; codes outside the codebook give NULL.
+
+    Codes carry no edge white space, so a value equal to a code is already trimmed;
+    only values that match no code as they stand are trimmed and looked up again.
+    """
+    if any(code != code.strip() or not code for code in codebook):
+        raise ValueError("codes must be non-empty and carry no edge white space")
+    return F.coalesce(_lookup(c, codebook), _lookup(trim_ws(c), codebook))
 
 
 def band(c: Column, bands: list[tuple[str, int | None, int | None]]) -> Column:

@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Generated methods above 8000 bytes of bytecode are never JIT-compiled; such
+    # stages (the wide panel aggregate) run faster as separately generated operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -73,12 +76,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hint ``df`` only if it has at most ``max_rows`` rows.
 
-    The table is cached and counted (it is small, or it would not be offered);
-    beyond the bound it is returned unhinted and Spark plans a shuffle join.
+    The table is cached while its rows are counted up to the bound; beyond the
+    bound it is released and returned unhinted, and Spark plans a shuffle join.
     """
     df = df.cache()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    # Counting stops at the bound: a table over it is never counted or kept whole.
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
 
 
 def persist_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

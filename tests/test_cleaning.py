@@ -132,3 +132,25 @@ def test_collapse_levels(spark):
               "indigena": ["indígena"]}
     got = [r[0] for r in df.select(collapse_levels(F.col("r"), groups)).collect()]
     assert got == ["branca_amarela", "preta_parda", "indigena", None]
+
+
+EDGE_TEXT = ["1", " 1", "1 ", "\t1\n", "\xa01 ", "1\n", "\n", "", "  ", "1 2", "\x011", "M", " F\t",
+             "12", " 0012 ", "+7", "9", None]
+
+
+def test_fast_paths_match_plain_trim(spark):
+    """Trim, decode and parse agree with trimming every value first, on odd white space."""
+    from natalis.functions.clean import decode, parse_int
+    from natalis.functions.text import WHITESPACE, trim_ws
+
+    df = spark.createDataFrame([(v,) for v in EDGE_TEXT], "v string")
+    book = specs.CODEBOOKS["SEXO"]
+    plain = F.btrim(F.col("v"), F.lit(WHITESPACE))
+    rows = df.select(
+        trim_ws(F.col("v")).alias("t"), plain.alias("t0"),
+        decode(F.col("v"), book).alias("d"), F.try_element_at(
+            F.create_map(*[F.lit(x) for kv in book.items() for x in kv]), plain).alias("d0"),
+        parse_int(F.col("v")).alias("p"), plain.try_cast("int").alias("p0"),
+    ).collect()
+    for r in rows:
+        assert (r["t"], r["d"], r["p"]) == (r["t0"], r["d0"], r["p0"])
