@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from natalis.cluster import pairs
+from natalis.operators import ranks as RK
 
 
 def _axis(points: DataFrame, cols: list[str]) -> np.ndarray:
@@ -142,7 +142,10 @@ def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float = 1.18, m
     cores = p.where("is_core").select(F.col(id_col).cast("string").alias("id"))
     comp = connected_components(cores, edges)
     first = comp.groupBy("comp").agg(F.min("id").alias("_first"))
-    numbered = first.select("comp", F.dense_rank().over(Window.orderBy("_first")).cast("int").alias("cluster"))
+    # First ids are distinct, so their rank numbers the clusters 1, 2, ... without
+    # sorting every cluster in one task.
+    numbered = RK.global_rank(first, "_first", "comp").select(
+        "comp", F.col("rank").cast("int").alias("cluster"))
     core_lab = comp.join(numbered, "comp").select("id", "cluster")
     border_lab = (border.join(core_lab.withColumnRenamed("id", "core"), "core")
                   .select("id", "cluster"))

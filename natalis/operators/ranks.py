@@ -160,6 +160,32 @@ def mid_ranks(df: DataFrame, groups: list[str], value: str, label: str) -> DataF
     return cum.withColumn("midrank", F.col("before") + (F.col("cnt") + 1) / 2.0)
 
 
+# Rows sampled to cut non-numeric values into ranges.
+BOUND_SAMPLE_ROWS = 20_000
+
+
+def _range_bounds(df: DataFrame, value: str, ranges: int) -> list:
+    """About ``ranges - 1`` ascending cut points of a column's values.
+
+    Numbers use approximate quantiles; other orderable types (text ids) use the
+    quantiles of a bounded random sample. Any cut points give exact ranks; good ones
+    only keep the ranges even.
+    """
+    from pyspark.sql.types import NumericType
+
+    if isinstance(df.schema[value].dataType, NumericType):
+        probs = [i / ranges for i in range(1, ranges)]
+        got = df.agg(F.percentile_approx(value, probs, 10000).alias("_b")).first()["_b"]
+        return sorted({float(b) for b in got or [] if b is not None})
+    n = df.count()
+    frac = min(1.0, BOUND_SAMPLE_ROWS / max(n, 1))
+    sample = sorted(r[0] for r in df.select(value).where(F.col(value).isNotNull())
+                    .sample(fraction=frac, seed=17).collect())
+    if not sample:
+        return []
+    return sorted({sample[(i * len(sample)) // ranges] for i in range(1, ranges)})
+
+
 def global_rank(df: DataFrame, value: str, tiebreak: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
     """1-based rank of every row by ``(value, tiebreak)`` without a one-partition sort.
 
@@ -168,9 +194,8 @@ def global_rank(df: DataFrame, value: str, tiebreak: str, ranges: int = DEFAULT_
     numbers its rows. Equal values share a range, so ties are ordered by
     ``tiebreak`` exactly.
     """
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(value, probs, 10000).alias("_b")).first()["_b"]
-    c = df.withColumn("_rg", F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]),
+    bounds = _range_bounds(df, value, ranges)
+    c = df.withColumn("_rg", F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
                                              lambda b: b < F.col(value))))
     sizes = c.groupBy("_rg").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, acc = {}, 0

@@ -170,6 +170,17 @@ def test_global_rank_breaks_ties(spark):
     assert got == {"b": 1, "a": 2, "c": 3, "d": 4}
 
 
+def test_global_rank_of_text_matches_sorting(spark):
+    """Text values are ranked through sampled cut points; ranks equal a full sort."""
+    rng = np.random.default_rng(5)
+    ids = [f"{int(v):07d}" for v in rng.integers(0, 10**6, size=2500)]
+    rows = [(f"r{i}", v) for i, v in enumerate(ids)] + [("z0", ""), ("z1", "0000000")]
+    df = spark.createDataFrame(rows, "rid string, v string")
+    got = {r["rid"]: r["rank"] for r in ranks.global_rank(df, "v", "rid", ranges=8).collect()}
+    want = {rid: i + 1 for i, (v, rid) in enumerate(sorted((v, rid) for rid, v in rows))}
+    assert got == want
+
+
 def test_rank_sum_worked_case(spark):
     a, b = [1, 2, 2, 4, 5], [2, 5, 6, 7, 9, 10]
     df = spark.createDataFrame([(1, float(v)) for v in a] + [(2, float(v)) for v in b], "g int, v double")
