@@ -78,6 +78,17 @@ def _swap_pass(table: DataFrame, dim: int, med: np.ndarray, med_ids: list[str]):
 def pam(points: DataFrame, id_col: str, cols: list[str], k: int, max_swaps: int = 1000,
         rel_tol: float = 1e-10, block_rows: int = pairs.DEFAULT_BLOCK_ROWS) -> tuple[list[str], np.ndarray, float]:
     """Medoid ids, coordinates and cost of a PAM local optimum (BUILD, then SWAP)."""
+    return pam_many(points, id_col, cols, [k], max_swaps, rel_tol, block_rows)[k]
+
+
+def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], max_swaps: int = 1000,
+             rel_tol: float = 1e-10, block_rows: int = pairs.DEFAULT_BLOCK_ROWS
+             ) -> dict[int, tuple[list[str], np.ndarray, float]]:
+    """PAM for several k over one block table: ``{k: (medoid ids, coordinates, cost)}``.
+
+    BUILD is greedy, so its first k medoids are the BUILD of k: one sequence of
+    max(ks) BUILD passes serves every k, and only the SWAP phases run per k.
+    """
     pts = points.select(F.col(id_col).cast("string").alias("id"), *cols).cache()
     blocks, nb = pairs.make_blocks(pts, "id", cols, block_rows=block_rows)
     blocks = blocks.cache()
@@ -90,23 +101,26 @@ def pam(points: DataFrame, id_col: str, cols: list[str], k: int, max_swaps: int
             coords[i] = np.array([r[c] for c in cols], dtype=float)
         return coords[i]
 
-    med_ids: list[str] = []
-    for _ in range(k):
-        med = np.array([coord(i) for i in med_ids]) if med_ids else np.zeros((0, len(cols)))
-        best = _build_gain_pass(table, len(cols), med, med_ids)
-        med_ids.append(best["id"])
-    cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
-    for _ in range(max_swaps):
-        med = np.array([coord(i) for i in med_ids])
-        best = _swap_pass(table, len(cols), med, med_ids)
-        if best is None or best["delta"] >= -rel_tol * max(cost, 1e-300):
-            break
-        med_ids[best["i"]] = best["id"]
+    build: list[str] = []
+    for _ in range(max(ks)):
+        med = np.array([coord(i) for i in build]) if build else np.zeros((0, len(cols)))
+        build.append(_build_gain_pass(table, len(cols), med, build)["id"])
+    out = {}
+    for k in sorted(set(ks)):
+        med_ids = build[:k]
         cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
+        for _ in range(max_swaps):
+            med = np.array([coord(i) for i in med_ids])
+            best = _swap_pass(table, len(cols), med, med_ids)
+            if best is None or best["delta"] >= -rel_tol * max(cost, 1e-300):
+                break
+            med_ids[best["i"]] = best["id"]
+            cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
+        out[k] = (med_ids, np.array([coord(i) for i in med_ids]), cost)
     table.unpersist()
     blocks.unpersist()
     pts.unpersist()
-    return med_ids, np.array([coord(i) for i in med_ids]), cost
+    return out
 
 
 def total_cost(points: DataFrame, cols: list[str], med: np.ndarray) -> float:

@@ -134,9 +134,12 @@ def _save(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def pam_labels(feats: DataFrame, k: int = PAM_K) -> DataFrame:
-    """PAM labels ``(cnes, cluster, is_medoid)``, clusters numbered by medoid id."""
-    ids, coords, _ = MED.pam(feats, "cnes", Z, k)
+def pam_labels(feats: DataFrame, k: int = PAM_K, fit=None) -> DataFrame:
+    """PAM labels ``(cnes, cluster, is_medoid)``, clusters numbered by medoid id.
+
+    ``fit`` is an already computed ``(ids, coordinates, cost)`` for this k.
+    """
+    ids, coords, _ = fit or MED.pam(feats, "cnes", Z, k)
     order = sorted(range(len(ids)), key=lambda i: ids[i])
     return MED.assign_medoids(feats, "cnes", Z, [ids[i] for i in order], coords[order])
 
@@ -163,9 +166,12 @@ def elbow_curve(spark: SparkSession, base: str, ks: list[int] = list(range(1, 11
     feats = features_table(spark, base).cache()
     res = KM.fit_many(feats, "cnes", Z, ks, KMEANS_RESTARTS, KMEANS_SEED)
     rows = [("kmeans", k, float(res.wss[k])) for k in ks if k in res.wss]
-    for method, fn in (("pam", pam_labels), ("clara", clara_labels)):
+    pam_fits = MED.pam_many(feats, "cnes", Z, ks)
+    labelers = (("pam", lambda k: pam_labels(feats, k, pam_fits[k])),
+                ("clara", lambda k: clara_labels(feats, k)))
+    for method, fn in labelers:
         for k in ks:
-            lab = fn(feats, k)
+            lab = fn(k)
             w = KM.wss(feats.join(lab.select("cnes", "cluster"), "cnes"), Z, "cluster").first()["wss"]
             rows.append((method, k, float(w)))
     return spark.createDataFrame(rows, "method string, k int, wss double")
@@ -263,6 +269,11 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     models = ["kmeans", "pam", "clara", "dbscan"] + [f"diana_{k}" for k in DIVISIVE_KS]
     counts = lab.groupBy("model").agg(F.count(F.lit(1)).alias("n"),
                                       F.count_distinct("cluster").cast("int").alias("k"))
+    # Every model keeps its row; one that labelled no facility (all noise) has n = 0.
+    every = spark.createDataFrame([(m,) for m in models], "model string")
+    counts = every.join(counts, "model", "left").select(
+        "model", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.coalesce("k", F.lit(0)).cast("int").alias("k"))
     db = VAL.davies_bouldin(feats, "cnes", Z, lab)
     du = VAL.dunn(feats, "cnes", Z, lab, models)
     si = VAL.silhouette(feats, "cnes", Z, lab, models).drop("n")

@@ -58,6 +58,14 @@ def test_pam_no_improving_swap(blobs):
             assert d[:, trial].min(axis=1).sum() >= cost * (1 - 1e-9)
 
 
+def test_pam_for_several_k_matches_single_fits(blobs):
+    df, _, _ = blobs
+    many = medoids.pam_many(df, "id", COLS, [2, 4], block_rows=64)
+    for k in (2, 4):
+        ids, _, cost = medoids.pam(df, "id", COLS, k, block_rows=64)
+        assert many[k][0] == ids and many[k][2] == pytest.approx(cost)
+
+
 def test_knn_matches_brute_force(blobs):
     df, ids, x = blobs
     got = {r["id"]: r["dist"] for r in pairs.knn_distances(df, "id", COLS, 2, block_rows=50).collect()}
