@@ -147,24 +147,34 @@ def rank_sum_test(df: DataFrame, group: str, a, b, columns: list[str]) -> DataFr
                                                     for x in (F.lit(c), F.col(c).cast("double"))])
                     .alias("variable", "value")))
     mr = ranks.mid_ranks(long, ["variable"], "value", "_g")
-    agg = mr.groupBy("variable").agg(
+    agg = _every_variable(df, columns, mr.groupBy("variable").agg(
         F.sum("cnt_a").alias("n_a"), F.sum("cnt_b").alias("n_b"),
         F.sum(F.col("cnt_a") * F.col("midrank")).alias("r_a"),
         F.sum(F.col("cnt") ** 3 - F.col("cnt")).alias("ties"),
-        F.max("cnt").alias("max_tie"))
+        F.max("cnt").alias("max_tie")))
     n = F.col("n_a") + F.col("n_b")
-    w = F.col("r_a") - F.col("n_a") * (F.col("n_a") + 1) / 2.0
+    # A test needs values in both groups; otherwise W, z and p are NULL.
+    w = F.when((F.col("n_a") > 0) & (F.col("n_b") > 0),
+               F.col("r_a") - F.col("n_a") * (F.col("n_a") + 1) / 2.0)
     exact = (F.col("n_a") < 50) & (F.col("n_b") < 50) & (F.col("max_tie") == 1)
     centred = w - F.col("n_a") * F.col("n_b") / 2.0
     sigma = F.sqrt(F.col("n_a") * F.col("n_b") / 12.0
                    * ((n + 1) - F.col("ties") / (n * (n - 1))))
-    z = F.when(~exact, F.try_divide(centred - F.signum(centred) * 0.5, sigma))
+    z = F.when(~exact & w.isNotNull(), F.try_divide(centred - F.signum(centred) * 0.5, sigma))
     out = agg.select("variable", F.col("n_a").cast("bigint").alias("n_a"),
                      F.col("n_b").cast("bigint").alias("n_b"), w.alias("w"), z.alias("z"),
                      exact.alias("_exact"), F.col("ties"))
     return out.select("variable", "n_a", "n_b", "w", "z",
-                      F.coalesce(_rank_sum_p("w", "n_a", "n_b", "ties", "_exact"),
-                                 _two_sided_normal("z")).alias("p"))
+                      F.when(F.col("w").isNotNull(),
+                             F.coalesce(_rank_sum_p("w", "n_a", "n_b", "ties", "_exact"),
+                                        _two_sided_normal("z"))).alias("p"))
+
+
+def _every_variable(df: DataFrame, columns: list[str], per_variable: DataFrame) -> DataFrame:
+    """One row per tested column, with zero counts where neither group has values."""
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "variable string")
+    j = names.join(per_variable, "variable", "left")
+    return j.withColumns({"n_a": F.coalesce("n_a", F.lit(0)), "n_b": F.coalesce("n_b", F.lit(0))})
 
 
 @pandas_udf(DoubleType())
@@ -186,11 +196,11 @@ def welch_test(df: DataFrame, group: str, a, b, columns: list[str]) -> DataFrame
                                                     for x in (F.lit(c), F.col(c).cast("double"))])
                     .alias("variable", "value")))
     ga, gb = F.col("_g") == a, F.col("_g") == b
-    agg = long.where(F.col("value").isNotNull()).groupBy("variable").agg(
+    agg = _every_variable(df, columns, long.where(F.col("value").isNotNull()).groupBy("variable").agg(
         F.count_if(ga).alias("n_a"), F.count_if(gb).alias("n_b"),
         F.avg(F.when(ga, F.col("value"))).alias("m_a"), F.avg(F.when(gb, F.col("value"))).alias("m_b"),
         F.var_samp(F.when(ga, F.col("value"))).alias("v_a"),
-        F.var_samp(F.when(gb, F.col("value"))).alias("v_b"))
+        F.var_samp(F.when(gb, F.col("value"))).alias("v_b")))
     ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
     qa, qb = F.col("v_a") / F.col("n_a"), F.col("v_b") / F.col("n_b")
     se = F.sqrt(qa + qb)

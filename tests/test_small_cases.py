@@ -181,6 +181,17 @@ def test_global_rank_of_text_matches_sorting(spark):
     assert got == want
 
 
+def test_two_sample_tests_keep_a_row_per_variable(spark):
+    """A missing group leaves every variable with zero counts and NULL statistics."""
+    df = spark.createDataFrame([(1, 1.0, None), (1, 2.0, None), (3, 5.0, 1.0)], "g int, u double, v double")
+    rs = {r["variable"]: r for r in inference.rank_sum_test(df, "g", 1, 2, ["u", "v"]).collect()}
+    wt = {r["variable"]: r for r in inference.welch_test(df, "g", 1, 2, ["u", "v"]).collect()}
+    assert set(rs) == set(wt) == {"u", "v"}
+    assert (rs["u"]["n_a"], rs["u"]["n_b"], rs["u"]["w"], rs["u"]["p"]) == (2, 0, None, None)
+    assert (rs["v"]["n_a"], rs["v"]["n_b"], rs["v"]["w"]) == (0, 0, None)
+    assert (wt["u"]["n_a"], wt["u"]["n_b"], wt["u"]["t"], wt["u"]["p"]) == (2, 0, None, None)
+
+
 def test_rank_sum_worked_case(spark):
     a, b = [1, 2, 2, 4, 5], [2, 5, 6, 7, 9, 10]
     df = spark.createDataFrame([(1, float(v)) for v in a] + [(2, float(v)) for v in b], "g int, v double")
