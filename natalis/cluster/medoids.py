@@ -125,15 +125,25 @@ def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], max
 
 def total_cost(points: DataFrame, cols: list[str], med: np.ndarray) -> float:
     """Summed distance of every point to its nearest medoid."""
-    med = np.array(med)
+    return total_costs(points, cols, [med])[0]
+
+
+def total_costs(points: DataFrame, cols: list[str], meds: list[np.ndarray]) -> list[float]:
+    """Summed distance of every point to its nearest medoid, for several medoid sets
+    in one pass (each task sends one partial sum per set)."""
+    meds = [np.array(m) for m in meds]
 
     def f(it):
         for pdf in it:
             if len(pdf):
                 x = pdf[cols].to_numpy(dtype=float)
-                yield pd.DataFrame({"c": [float(pairs.distances(x, med).min(axis=1).sum())]})
+                yield pd.DataFrame({"s": np.arange(len(meds), dtype=np.int32),
+                                    "c": [float(pairs.distances(x, m).min(axis=1).sum()) for m in meds]})
 
-    return float(sum(r["c"] for r in points.select(*cols).mapInPandas(f, "c double").collect()))
+    out = [0.0] * len(meds)
+    for r in points.select(*cols).mapInPandas(f, "s int, c double").collect():
+        out[r["s"]] += r["c"]
+    return out
 
 
 def assign_medoids(points: DataFrame, id_col: str, cols: list[str], med_ids: list[str],
@@ -229,12 +239,13 @@ def clara(points: DataFrame, id_col: str, cols: list[str], k: int, samples: int
 
     sets = (top.select("sample", "id", *cols).groupBy("sample")
             .applyInPandas(solve, schema).orderBy("sample").collect())
+    # At most samples * k medoid rows are looked up, and all sets are scored in one pass.
+    wanted = sorted({i for r in sets for i in r["medoids"]})
+    found = {row["id"]: [row[c] for c in cols] for row in pts.where(F.col("id").isin(wanted)).collect()}
+    cands = [(list(r["medoids"]), np.array([found[i] for i in r["medoids"]], dtype=float)) for r in sets]
+    costs = total_costs(pts, cols, [c for _, c in cands])
     best = None
-    for r in sets:
-        ids = list(r["medoids"])
-        found = {row["id"]: [row[c] for c in cols] for row in pts.where(F.col("id").isin(ids)).collect()}
-        coords = np.array([found[i] for i in ids], dtype=float)
-        cost = total_cost(pts, cols, coords)
+    for (ids, coords), cost in zip(cands, costs):
         if best is None or cost < best[2]:
             best = (ids, coords, cost)
     return best

@@ -66,6 +66,17 @@ def test_pam_for_several_k_matches_single_fits(blobs):
         assert many[k][0] == ids and many[k][2] == pytest.approx(cost)
 
 
+def test_clara_cost_is_the_full_table_cost_of_its_medoids(blobs):
+    df, ids, x = blobs
+    med_ids, coords, cost = medoids.clara(df, "id", COLS, 3, samples=4, seed=5)
+    rows = [int(np.where(ids == i)[0][0]) for i in med_ids]
+    assert np.allclose(coords, x[rows])
+    assert cost == pytest.approx(_dist(x)[:, rows].min(axis=1).sum())
+    sets = [x[rows], x[rows[::-1]], x[:3]]
+    assert medoids.total_costs(df, COLS, sets) == pytest.approx(
+        [_dist(x)[:, rows].min(axis=1).sum()] * 2 + [_dist(x)[:, [0, 1, 2]].min(axis=1).sum()])
+
+
 def test_knn_matches_brute_force(blobs):
     df, ids, x = blobs
     got = {r["id"]: r["dist"] for r in pairs.knn_distances(df, "id", COLS, 2, block_rows=50).collect()}
