@@ -77,11 +77,34 @@ def kmeans_labels(spark: SparkSession, feats: DataFrame, k: int = KMEANS_K,
     return KM.number_by_smallest_id(lab, "cnes", "cluster")
 
 
+# k-means label tables of the feature tables above, by the same keys.
+_KMEANS: dict[tuple, str] = {}
+
+
+def study_kmeans_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The study's k-means labels ``(cnes, cluster)`` of the standard features.
+
+    Fitted once per set of inputs in a session and kept as a table in the shared
+    folder, so the reports built on the same clusters do not refit them.
+    """
+    version = input_version(spark, base, PANEL_INPUTS)
+    key = (base, specs.STUDY_YEAR, version)
+    if version is not None and key in _KMEANS:
+        try:
+            return spark.read.parquet(_KMEANS[key])
+        except Exception:
+            _KMEANS.pop(key, None)
+    path = scratch_path(spark, f"kmeans_labels-{P.panel_slug(base)}")
+    kmeans_labels(spark, features_table(spark, base)).write.parquet(path)
+    if version is not None:
+        _KMEANS[key] = path
+    return spark.read.parquet(path)
+
+
 def kmeans_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Four k-means clusters of the 2020 facilities; labels are written and read back."""
-    feats = features_table(spark, base)
     path = output_path(spark, "kmeans_labels", P.panel_slug(base))
-    kmeans_labels(spark, feats).write.mode("overwrite").parquet(path)
+    study_kmeans_labels(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("cnes", F.col("cluster").cast("int"))
 
 
@@ -91,7 +114,7 @@ def segment_facilities(spark: SparkSession, base: str) -> DataFrame:
     Writes the labels and the profile table; returns the profile.
     """
     feats = features_table(spark, base)
-    labels = _save(spark, kmeans_labels(spark, feats), base, "kmeans_labels")
+    labels = _save(spark, study_kmeans_labels(spark, base), base, "kmeans_labels")
     rows = kept_panel_rows(spark, base)
     j = feats.join(labels, "cnes").join(rows.select("cnes", "tipopremat_espontaneo",
                                                     "tipopremat_eletivo", "n_births"), "cnes")
@@ -259,7 +282,7 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     """Davies-Bouldin, Dunn and silhouette of ten labellings of the 2020 facilities."""
     feats = features_table(spark, base).cache()
     div = divisive_labels(feats).cache()
-    labs = [_long(kmeans_labels(spark, feats), "kmeans"), _long(pam_labels(feats), "pam"),
+    labs = [_long(study_kmeans_labels(spark, base), "kmeans"), _long(pam_labels(feats), "pam"),
             _long(clara_labels(feats), "clara"), _long(dbscan_labels(feats), "dbscan")]
     labs += [_long(div.where(F.col("k") == k), f"diana_{k}") for k in DIVISIVE_KS]
     lab = labs[0]
@@ -284,7 +307,7 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
 def project_clusters(spark: SparkSession, base: str) -> DataFrame:
     """First two principal components of each facility, with its k-means cluster."""
     feats = features_table(spark, base)
-    labels = kmeans_labels(spark, feats)
+    labels = study_kmeans_labels(spark, base)
     proj = PCA.project(feats, Z, 2)
     return proj.join(labels, "cnes").select("cnes", "cluster", "pc1", "pc2", "var1", "var2")
 
@@ -297,7 +320,7 @@ TREE_NAMES = ["share_espontaneo (%)", "share_eletivo (%)", "share_consprenat_men
 
 def _tree_frame(spark: SparkSession, base: str):
     feats = features_table(spark, base)
-    labels = kmeans_labels(spark, feats)
+    labels = study_kmeans_labels(spark, base)
     rows = feats.join(labels, "cnes").select(
         "cnes", "cluster",
         (F.col("share_espontaneo") * 100).alias("share_espontaneo_pct"),
@@ -368,7 +391,7 @@ def cluster_means(spark: SparkSession, base: str) -> DataFrame:
     """Facilities and unweighted means of five variables per method and cluster."""
     feats = features_table(spark, base).cache()
     parts = []
-    for method, lab in (("kmeans", kmeans_labels(spark, feats)), ("pam", pam_labels(feats)),
+    for method, lab in (("kmeans", study_kmeans_labels(spark, base)), ("pam", pam_labels(feats)),
                         ("clara", clara_labels(feats)), ("dbscan", dbscan_labels(feats))):
         j = feats.join(lab.select("cnes", "cluster"), "cnes").where(F.col("cluster") != 0)
         parts.append(_means(j, method))
@@ -419,7 +442,7 @@ def summary_crosstab(spark: SparkSession, base: str) -> DataFrame:
 
 def _kmeans_rows(spark: SparkSession, base: str) -> DataFrame:
     feats = features_table(spark, base).cache()
-    return feats.join(kmeans_labels(spark, feats), "cnes")
+    return feats.join(study_kmeans_labels(spark, base), "cnes")
 
 
 def pooled_rates_by_cluster(spark: SparkSession, base: str) -> DataFrame:
