@@ -77,8 +77,24 @@ def kmeans_labels(spark: SparkSession, feats: DataFrame, k: int = KMEANS_K,
     return KM.number_by_smallest_id(lab, "cnes", "cluster")
 
 
-# k-means label tables of the feature tables above, by the same keys.
-_KMEANS: dict[tuple, str] = {}
+# Label tables of the feature tables above, by (name, base, year, input fingerprint).
+_LABELS: dict[tuple, str] = {}
+
+
+def _labels_table(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """``build(features)`` written once per set of inputs in a session and read back."""
+    version = input_version(spark, base, PANEL_INPUTS)
+    key = (name, base, specs.STUDY_YEAR, version)
+    if version is not None and key in _LABELS:
+        try:
+            return spark.read.parquet(_LABELS[key])
+        except Exception:
+            _LABELS.pop(key, None)
+    path = scratch_path(spark, f"{name}-{P.panel_slug(base)}")
+    build(features_table(spark, base)).write.parquet(path)
+    if version is not None:
+        _LABELS[key] = path
+    return spark.read.parquet(path)
 
 
 def study_kmeans_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -87,18 +103,12 @@ def study_kmeans_labels(spark: SparkSession, base: str) -> DataFrame:
     Fitted once per set of inputs in a session and kept as a table in the shared
     folder, so the reports built on the same clusters do not refit them.
     """
-    version = input_version(spark, base, PANEL_INPUTS)
-    key = (base, specs.STUDY_YEAR, version)
-    if version is not None and key in _KMEANS:
-        try:
-            return spark.read.parquet(_KMEANS[key])
-        except Exception:
-            _KMEANS.pop(key, None)
-    path = scratch_path(spark, f"kmeans_labels-{P.panel_slug(base)}")
-    kmeans_labels(spark, features_table(spark, base)).write.parquet(path)
-    if version is not None:
-        _KMEANS[key] = path
-    return spark.read.parquet(path)
+    return _labels_table(spark, base, "kmeans_labels", lambda f: kmeans_labels(spark, f))
+
+
+def study_dbscan_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The study's density labels of the standard features, computed once per inputs."""
+    return _labels_table(spark, base, "dbscan_labels", dbscan_labels)
 
 
 def kmeans_facilities(spark: SparkSession, base: str) -> DataFrame:
@@ -206,7 +216,7 @@ def dbscan_labels(feats: DataFrame) -> DataFrame:
 
 def dbscan_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Density clusters and noise (cluster 0), radius 1.18, at least four neighbours."""
-    return _save(spark, dbscan_labels(features_table(spark, base)), base, "dbscan_labels")
+    return _save(spark, study_dbscan_labels(spark, base), base, "dbscan_labels")
 
 
 def knn_distance_curve(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
@@ -283,7 +293,7 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     feats = features_table(spark, base).cache()
     div = divisive_labels(feats).cache()
     labs = [_long(study_kmeans_labels(spark, base), "kmeans"), _long(pam_labels(feats), "pam"),
-            _long(clara_labels(feats), "clara"), _long(dbscan_labels(feats), "dbscan")]
+            _long(clara_labels(feats), "clara"), _long(study_dbscan_labels(spark, base), "dbscan")]
     labs += [_long(div.where(F.col("k") == k), f"diana_{k}") for k in DIVISIVE_KS]
     lab = labs[0]
     for x in labs[1:]:
@@ -365,7 +375,7 @@ def tree_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def _dbscan_with_features(spark: SparkSession, base: str) -> DataFrame:
     feats = features_table(spark, base).cache()
-    return feats.join(dbscan_labels(feats).select("cnes", "cluster"), "cnes")
+    return feats.join(study_dbscan_labels(spark, base).select("cnes", "cluster"), "cnes")
 
 
 def rank_sum_test(spark: SparkSession, base: str) -> DataFrame:
@@ -392,7 +402,7 @@ def cluster_means(spark: SparkSession, base: str) -> DataFrame:
     feats = features_table(spark, base).cache()
     parts = []
     for method, lab in (("kmeans", study_kmeans_labels(spark, base)), ("pam", pam_labels(feats)),
-                        ("clara", clara_labels(feats)), ("dbscan", dbscan_labels(feats))):
+                        ("clara", clara_labels(feats)), ("dbscan", study_dbscan_labels(spark, base))):
         j = feats.join(lab.select("cnes", "cluster"), "cnes").where(F.col("cluster") != 0)
         parts.append(_means(j, method))
     out = parts[0]
@@ -404,7 +414,7 @@ def cluster_means(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Facilities per density cluster (noise as 0) and a total row with NULL cluster."""
-    lab = dbscan_labels(features_table(spark, base)).cache()
+    lab = study_dbscan_labels(spark, base).cache()
     per = lab.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
     tot = lab.agg(F.count(F.lit(1)).alias("n")).select(F.lit(None).cast("int").alias("cluster"), "n")
     return per.unionByName(tot)
