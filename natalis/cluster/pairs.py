@@ -248,6 +248,54 @@ def cluster_extremes(points: DataFrame, id_col: str, cols: list[str], labels: li
                               F.max("max_within").alias("max_within"))
 
 
+def cluster_pair_stats(points: DataFrame, id_col: str, cols: list[str], labels: list[str],
+                       block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """:func:`cluster_distance_sums` and :func:`cluster_extremes` from one distance pass.
+
+    Each block pair's distance matrix feeds both reductions; the mapped rows are
+    checkpointed to the shared folder, so the two aggregates read them instead of
+    recomputing the distances, and a lost executor costs no recomputation.
+    """
+    pts = points.select(id_col, *cols, F.array(*[F.coalesce(F.col(l).cast("int"), F.lit(-1))
+                                                 for l in labels]).alias("_lab"))
+    blocks, nb = make_blocks(pts, id_col, cols, ["_lab"], block_rows)
+    schema = T.StructType([T.StructField("kind", T.IntegerType()), T.StructField("model", T.IntegerType()),
+                           T.StructField("id", T.StringType()), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("s", T.DoubleType()), T.StructField("min_between", T.DoubleType()),
+                           T.StructField("max_within", T.DoubleType())])
+
+    def fn(same, a, b):
+        d = distances(a["x"], b["x"])
+        la = np.vstack(a["_lab"]) if len(a["_lab"]) else np.zeros((0, len(labels)), int)
+        lb = np.vstack(b["_lab"]) if len(b["_lab"]) else np.zeros((0, len(labels)), int)
+        out = []
+        for m in range(len(labels)):
+            va, vb = la[:, m], lb[:, m]
+            keep_a = va >= 0
+            for c in np.unique(vb[vb >= 0]):
+                s = d[:, vb == c].sum(axis=1)
+                out.append(pd.DataFrame({"kind": 0, "model": m, "id": a["ids"][keep_a],
+                                         "cluster": int(c), "s": s[keep_a]}))
+            ok = (va[:, None] >= 0) & (vb[None, :] >= 0)
+            eq = va[:, None] == vb[None, :]
+            within = ok & eq
+            if same:
+                np.fill_diagonal(within, False)
+            between = ok & ~eq
+            out.append(pd.DataFrame({
+                "kind": [1], "model": [m],
+                "min_between": [float(d[between].min()) if between.any() else None],
+                "max_within": [float(d[within].max()) if within.any() else None]}))
+        return pd.concat(out, ignore_index=True)[[f.name for f in schema.fields]]
+
+    mapped = map_pairs(pair_table(blocks, nb, ["_lab"]), len(cols), fn, schema, ["_lab"]).checkpoint()
+    sums = (mapped.where(F.col("kind") == 0).groupBy("model", "id", "cluster")
+            .agg(F.sum("s").alias("s")))
+    ext = (mapped.where(F.col("kind") == 1).groupBy("model")
+           .agg(F.min("min_between").alias("min_between"), F.max("max_within").alias("max_within")))
+    return sums, ext
+
+
 def distance_sums(points: DataFrame, id_col: str, cols: list[str],
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Summed distance from each point to all points: ``(id, s)``."""

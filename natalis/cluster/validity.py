@@ -60,7 +60,10 @@ def dunn(points: DataFrame, id_col: str, cols: list[str], labelled: DataFrame,
          models: list[str]) -> DataFrame:
     """Dunn index per model: smallest between-cluster distance over largest diameter."""
     wide = _wide_labels(points, id_col, labelled, models)
-    ext = pairs.cluster_extremes(wide, id_col, cols, models)
+    return _dunn_from_extremes(points, pairs.cluster_extremes(wide, id_col, cols, models), models)
+
+
+def _dunn_from_extremes(points: DataFrame, ext: DataFrame, models: list[str]) -> DataFrame:
     names = points.sparkSession.createDataFrame(list(enumerate(models)), "model int, name string")
     return ext.join(names, "model").select(
         F.col("name").alias("model"),
@@ -76,7 +79,23 @@ def silhouette(points: DataFrame, id_col: str, cols: list[str], labelled: DataFr
     distance to another cluster, s = (b - a) / max(a, b).
     """
     wide = _wide_labels(points, id_col, labelled, models)
-    sums = pairs.cluster_distance_sums(wide, id_col, cols, models)
+    return _silhouette_from_sums(points, pairs.cluster_distance_sums(wide, id_col, cols, models),
+                                 labelled, models)
+
+
+def dunn_and_silhouette(points: DataFrame, id_col: str, cols: list[str], labelled: DataFrame,
+                        models: list[str]) -> DataFrame:
+    """Dunn index and mean silhouette per model, ``(model, dunn, n, silhouette)``,
+    from one pass over the block pairs."""
+    wide = _wide_labels(points, id_col, labelled, models)
+    sums, ext = pairs.cluster_pair_stats(wide, id_col, cols, models)
+    du = _dunn_from_extremes(points, ext, models)
+    si = _silhouette_from_sums(points, sums, labelled, models)
+    return du.join(si, "model", "full")
+
+
+def _silhouette_from_sums(points: DataFrame, sums: DataFrame, labelled: DataFrame,
+                          models: list[str]) -> DataFrame:
     names = points.sparkSession.createDataFrame(list(enumerate(models)), "model int, name string")
     lab = (labelled.where(F.col("cluster").isNotNull() & (F.col("cluster") != 0))
            .join(names.withColumnRenamed("name", "model_name").withColumnRenamed("model", "m"),

@@ -308,9 +308,8 @@ def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
         "model", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.coalesce("k", F.lit(0)).cast("int").alias("k"))
     db = VAL.davies_bouldin(feats, "cnes", Z, lab)
-    du = VAL.dunn(feats, "cnes", Z, lab, models)
-    si = VAL.silhouette(feats, "cnes", Z, lab, models).drop("n")
-    return (counts.join(db, "model", "left").join(du, "model", "left").join(si, "model", "left")
+    pair = VAL.dunn_and_silhouette(feats, "cnes", Z, lab, models).drop("n")
+    return (counts.join(db, "model", "left").join(pair, "model", "left")
             .select("model", "n", "k", "db", "dunn", "silhouette"))
 
 

@@ -174,3 +174,19 @@ def test_two_means_divisive_is_nested(blobs):
         by_k.setdefault(r["k"], {})[r["id"]] = r["cluster"]
     for k in range(2, 5):
         assert len(set(by_k[k].values())) == k
+
+
+def test_shared_pair_pass_matches_separate_indices(spark, blobs):
+    """One distance pass gives the same Dunn and silhouette as the separate passes."""
+    df, ids, _ = blobs
+    a = np.repeat([1, 2, 3], 70).tolist() + [1, 1, 1]
+    b = [(i % 4) for i in range(len(ids))]  # label 0 is noise and is left out
+    rows = [("m", i, int(c)) for i, c in zip(ids, a)] + [("n", i, int(c)) for i, c in zip(ids, b)]
+    labelled = spark.createDataFrame(rows, "model string, id string, cluster int")
+    both = {r["model"]: r for r in validity.dunn_and_silhouette(df, "id", COLS, labelled, ["m", "n"]).collect()}
+    si = {r["model"]: r for r in validity.silhouette(df, "id", COLS, labelled, ["m", "n"]).collect()}
+    du = {r["model"]: r["dunn"] for r in validity.dunn(df, "id", COLS, labelled, ["m", "n"]).collect()}
+    for m in ("m", "n"):
+        assert both[m]["dunn"] == pytest.approx(du[m])
+        assert both[m]["silhouette"] == pytest.approx(si[m]["silhouette"])
+        assert both[m]["n"] == si[m]["n"]
