@@ -12,6 +12,8 @@ from natalis.llm.exact_dedup import exact_duplicates, squeezed
 from natalis.llm.packing import pack_documents
 from natalis.llm.records import read_token_records, write_token_records
 from natalis.llm.secrets import KINDS, find_secrets, fit_markov, labelled_samples
+from natalis.llm.token_counts import count_tokens
+from natalis.llm.toxicity import labelled_sample, score_toxicity, train
 from natalis.llm.url_filter import host_and_path, judge_urls, longest_rule
 from natalis.session import scratch_path
 from natalis.sources.tables import read_table
@@ -51,6 +53,7 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 # Rows that a classifier or model is fitted to, at most.
 URL_SAMPLE = 4_000
 SECRET_SAMPLE = 2_000
+TOXICITY_SAMPLE = 1_500  # of each kind
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -84,3 +87,17 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(line(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
                         line(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out for evaluation."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, base, "labels").select("doc_id", "toxic").where(~held_out)
+    scored = score_toxicity(docs, train(labelled_sample(docs, labels, TOXICITY_SAMPLE)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    return count_tokens(read_table(spark, base, "documents"), model_file or tokenizer_file("piece_bpe_32k.model"))

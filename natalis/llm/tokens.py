@@ -11,8 +11,8 @@ import re
 
 from natalis.llm.common import worker_cache
 
-# Entries kept at a time by one worker, about 200 bytes each.
-MEMO_ENTRIES = 700_000
+# Entries of the newer half of a worker's memo, about 200 bytes each.
+MEMO_ENTRIES = 600_000
 # Pieces of plain Latin letters, digits and marks, for which the rules that split a
 # text into words are known here; all others go through the tokenizer whole.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -30,15 +30,24 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Memo(dict):
-    """Ids of pieces, each worked out when it is first asked for."""
+    """Ids of pieces, each worked out when it is first asked for.
+
+    When the memo is full, what wasn't asked for since it was last full is forgotten.
+    """
 
     def __init__(self, work_out):
         self.work_out = work_out
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        ids = self[key] = self.work_out(key)
+        ids = self[key] = self.older.get(key) or self.work_out(key)
         return ids
 
+    def trim(self) -> None:
+        if len(self) > MEMO_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+
 
 class PieceEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes."""
@@ -68,6 +77,11 @@ class PieceEncoder:
         return b"".join([self.as_bytes[t.id] for t in self.tokenize(word)])
 
     def _piece(self, piece: str) -> bytes:
+        if piece.isascii():
+            if piece[1:].isalpha() and piece[0] == " ":
+                return self._word(piece if self.spaced else piece[1:].lower())
+            if piece[1:-1].isalpha() and piece[-1] in ",." and piece[0] == " ":
+                return self.memo[piece[:-1]] + self.memo[piece[-1]]
         if not PLAIN.fullmatch(piece):
             return self.whole(piece)
         words = self.words(piece if self.spaced else piece.lower())
@@ -81,8 +95,7 @@ class PieceEncoder:
         """The ids of the whole text."""
         if "\0" in text or re.search(r" \s|\s $", text):  # white space in a row belongs together
             return self.whole(text)
-        if len(self.memo) > MEMO_ENTRIES:
-            self.memo.clear()
+        self.memo.trim()
         return b"".join(map(self.memo.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
