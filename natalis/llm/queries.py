@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from natalis.llm.decontaminate import contamination
 from natalis.llm.exact_dedup import exact_duplicates, squeezed
+from natalis.llm.near_dedup import near_duplicates
 from natalis.llm.packing import pack_documents
 from natalis.llm.records import read_token_records, write_token_records
 from natalis.llm.secrets import KINDS, find_secrets, fit_markov, labelled_samples
@@ -101,3 +102,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def token_counts(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
     """Number of unigram tokens of every document."""
     return count_tokens(read_table(spark, base, "documents"), model_file or tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 percent or more."""
+    return near_duplicates(read_table(spark, base, "documents"), length=3, threshold=0.85)
