@@ -12,6 +12,7 @@ from natalis.llm.exact_dedup import exact_duplicates, squeezed
 from natalis.llm.near_dedup import near_duplicates
 from natalis.llm.packing import pack_documents
 from natalis.llm.records import read_token_records, write_token_records
+from natalis.llm.repeated_text import remove_repeats
 from natalis.llm.secrets import KINDS, find_secrets, fit_markov, labelled_samples
 from natalis.llm.token_counts import count_tokens
 from natalis.llm.toxicity import labelled_sample, score_toxicity, train
@@ -107,3 +108,11 @@ def token_counts(spark: SparkSession, base: str, model_file: str | None = None)
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 85 percent or more."""
     return near_duplicates(read_table(spark, base, "documents"), length=3, threshold=0.85)
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of each document that 200-byte strings found elsewhere cover, and what remains."""
+    cut = remove_repeats(read_table(spark, base, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
