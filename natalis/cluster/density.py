@@ -100,7 +100,7 @@ def core_links(points: DataFrame, id_col: str, cols: list[str], eps: float,
     return edges, border
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component: ``(id, comp)``.
 
     Each round takes the smallest label among a vertex's neighbours, then jumps to
@@ -110,7 +110,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.checkpoint()
     lab = vertices.select("id", F.col("id").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = (und.join(lab.withColumnRenamed("id", "dst"), "dst")
                .groupBy(F.col("src").alias("id")).agg(F.min("comp").alias("nmin")))
         step = (lab.join(nbr, "id", "left")
@@ -124,7 +124,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         lab = jump
         if changed == 0:
             return lab
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float = 1.18, min_pts: int = 4,

@@ -144,7 +144,7 @@ def _lloyd_pass(pts: DataFrame, centers: dict[int, np.ndarray],
 
 
 def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], restarts: int = 25,
-             seed: int = 777, max_iter: int = 300) -> KMeansResult:
+             seed: int = 777) -> KMeansResult:
     """Lloyd k-means from k-means++ seeds, ``restarts`` starts per k, best WSS kept.
 
     Stops a model when a step leaves every assignment unchanged, so each facility
@@ -173,9 +173,7 @@ def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], res
     previous: dict[int, np.ndarray] = {}
     final: dict[int, tuple[np.ndarray, float]] = {}
     active = dict(centers)
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:  # a step that changes an assignment lowers its model's cost, so this ends
         res = _lloyd_pass(pts, active, {m: previous[m] for m in active if m in previous})
         nxt = {}
         for m, c in active.items():
@@ -195,8 +193,6 @@ def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], res
             previous[m] = c
             nxt[m] = newc
         active = nxt
-    for m, c in active.items():  # not converged within max_iter: keep as is
-        final[m] = (c, float("inf"))
     best_c: dict[int, np.ndarray] = {}
     best_w: dict[int, float] = {}
     for m, (c, cost) in final.items():

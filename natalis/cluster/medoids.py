@@ -75,13 +75,13 @@ def _swap_pass(table: DataFrame, dim: int, med: np.ndarray, med_ids: list[str]):
     return best[0] if best else None
 
 
-def pam(points: DataFrame, id_col: str, cols: list[str], k: int, max_swaps: int = 1000,
+def pam(points: DataFrame, id_col: str, cols: list[str], k: int,
         rel_tol: float = 1e-10, block_rows: int = pairs.DEFAULT_BLOCK_ROWS) -> tuple[list[str], np.ndarray, float]:
     """Medoid ids, coordinates and cost of a PAM local optimum (BUILD, then SWAP)."""
-    return pam_many(points, id_col, cols, [k], max_swaps, rel_tol, block_rows)[k]
+    return pam_many(points, id_col, cols, [k], rel_tol, block_rows)[k]
 
 
-def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], max_swaps: int = 1000,
+def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int],
              rel_tol: float = 1e-10, block_rows: int = pairs.DEFAULT_BLOCK_ROWS
              ) -> dict[int, tuple[list[str], np.ndarray, float]]:
     """PAM for several k over one block table: ``{k: (medoid ids, coordinates, cost)}``.
@@ -109,7 +109,7 @@ def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], max
     for k in sorted(set(ks)):
         med_ids = build[:k]
         cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
-        for _ in range(max_swaps):
+        while True:  # every swap lowers the cost, so this ends
             med = np.array([coord(i) for i in med_ids])
             best = _swap_pass(table, len(cols), med, med_ids)
             if best is None or best["delta"] >= -rel_tol * max(cost, 1e-300):

@@ -145,7 +145,7 @@ def sampled_silhouette(points: DataFrame, id_col: str, cols: list[str], labelled
                      F.try_divide(F.col("s"), F.col("size") - 1))).alias("a"),
         F.min(F.when(F.col("cluster") != F.col("own"), F.col("s") / F.col("size"))).alias("b"))
     s = (F.when((F.col("n_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))))
+         .otherwise(F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))))
     return per.agg(F.count(F.lit(1)).alias("n_sampled"), F.avg(s).alias("silhouette"))
 
 

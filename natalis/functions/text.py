@@ -51,11 +51,11 @@ def trim_ws(c: Column) -> Column:
 def normalize_name(c: Column) -> Column:
     """Comparable form of a place name.
 
-    Trim, delete every Unicode punctuation character, strip accents, trim again and
+    Trim, delete every Unicode punctuation character and combining mark, strip accents, trim again and
     upper-case. Inner spaces stay, so ``Embu-Guaçu`` becomes ``EMBUGUACU``.
     """
     c = trim_ws(c)
-    c = F.regexp_replace(c, r"\p{P}", "")
+    c = F.regexp_replace(c, r"[\p{P}\p{Mn}]", "")
     c = F.translate(c, ACCENTED, UNACCENTED)
     c = trim_ws(c)
     return F.upper(c)

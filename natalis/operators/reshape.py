@@ -39,18 +39,15 @@ def snake_name(name: str) -> str:
 
 def clean_names(df: DataFrame, prefix: str | None = None) -> DataFrame:
     """Unique ASCII snake_case column names, optionally prefixed."""
-    seen: dict[str, int] = {}
+    seen: set[str] = set()
     out = []
     for c in df.columns:
         n = snake_name(c)
         if prefix:
             n = f"{prefix}{n}"
-        if n in seen:
-            seen[n] += 1
-            n = f"{n}_{seen[n]}"
-        else:
-            seen[n] = 1
-        out.append(n)
+        free = next(x for x in (n, *(f"{n}_{i}" for i in range(2, len(df.columns) + 2))) if x not in seen)
+        seen.add(free)
+        out.append(free)
     return df.toDF(*out)
 
 

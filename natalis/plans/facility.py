@@ -16,7 +16,7 @@ from natalis import specs
 from natalis.functions.text import canonical_id, composite_key, trim_ws
 from natalis.operators import link
 from natalis.operators.reshape import category_counts, unpivot_counts
-from natalis.session import bounded_broadcast, output_path
+from natalis.session import bounded_broadcast, scratch_path
 from natalis.sources import births as B
 from natalis.sources import registry as R
 from natalis.sources.directory import municipality_dimension as _dimension
@@ -119,16 +119,16 @@ def facility_category_counts(spark: SparkSession, base: str) -> DataFrame:
     return unpivot_counts(wide, KEYS, cols).select(*KEYS, "variable", "level", "n")
 
 
-def keyed_births(births: DataFrame) -> DataFrame:
+def keyed_births(births: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, banded births of any raw frame, keyed by facility and municipality."""
-    b = B.births_for_counting(births)
+    b = B.births_for_counting(births, keep)
     return (b.withColumn("cnes", F.col("codestab")).withColumn("cod_mun", F.col("codmunnasc"))
             .where(F.col("cnes").isNotNull()))
 
 
-def preterm_counts(births: DataFrame) -> DataFrame:
-    """Facility-year preterm counts of raw birth rows (one load or many)."""
-    return keyed_births(births).groupBy(*KEYS).agg(*_preterm_aggs())
+def preterm_counts(births: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Facility-year preterm counts of raw birth rows, also by the raw columns ``by``."""
+    return keyed_births(births, by).groupBy(*KEYS, *by).agg(*_preterm_aggs())
 
 
 def facility_preterm_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -262,9 +262,9 @@ def facility_core_panel(spark: SparkSession, base: str) -> DataFrame:
 
     All joins are left joins after the facility-year aggregate, so no facility-year
     is lost; a municipality with several name matches repeats its facility-years.
-    The panel is written as Parquet partitioned by year and read back.
+    The panel is written as Parquet partitioned by year, to a fresh folder, and read back.
     """
-    path = output_path(spark, "facility_core_panel", panel_slug(base))
+    path = scratch_path(spark, f"facility_core_panel-{panel_slug(base)}")
     (core_panel_frame(spark, base).write.mode("overwrite")
      .partitionBy("ano").parquet(path))
     return spark.read.parquet(path).select(*CORE_ORDER)

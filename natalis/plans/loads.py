@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalis.plans.facility import current_births, panel_slug, registry_rows
-from natalis.session import output_path
+from natalis.session import scratch_path
 from natalis.sources import births as B
 from natalis.sources import registry as R
 from natalis.sources.tables import read_table
@@ -17,7 +17,7 @@ def ingest_birth_years(spark: SparkSession, base: str) -> DataFrame:
     A later load of a year replaces the earlier one; the table is written under the
     shared folder and read back.
     """
-    path = output_path(spark, "births_by_year", panel_slug(base))
+    path = scratch_path(spark, f"births_by_year-{panel_slug(base)}")
     return B.ingest_birth_loads(spark, read_table(spark, base, "birth_records"), path)
 
 
@@ -43,7 +43,7 @@ def late_birth_records(spark: SparkSession, base: str) -> DataFrame:
 
 def flatten_registry_pages(spark: SparkSession, base: str) -> DataFrame:
     """Registry rows, one per facility-month, written as a table and read back."""
-    path = output_path(spark, "registry_rows", panel_slug(base))
+    path = scratch_path(spark, f"registry_rows-{panel_slug(base)}")
     registry_rows(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*R.FLAT_ORDER)
 

@@ -64,7 +64,7 @@ def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR)
 def facility_features(spark: SparkSession, base: str) -> DataFrame:
     """Standardised six-feature vector per 2020 facility, written as the features table."""
     feats = FE.facility_features(P.core_panel_frame(spark, base), specs.STUDY_YEAR)
-    path = output_path(spark, "facility_features", P.panel_slug(base))
+    path = scratch_path(spark, f"facility_features-{P.panel_slug(base)}")
     feats.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -113,7 +113,7 @@ def study_dbscan_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Four k-means clusters of the 2020 facilities; labels are written and read back."""
-    path = output_path(spark, "kmeans_labels", P.panel_slug(base))
+    path = scratch_path(spark, f"kmeans_labels-{P.panel_slug(base)}")
     study_kmeans_labels(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("cnes", F.col("cluster").cast("int"))
 
@@ -137,7 +137,7 @@ def segment_facilities(spark: SparkSession, base: str) -> DataFrame:
         F.avg("gini").alias("mean_gini"), F.avg("idhm").alias("mean_idhm"),
         F.try_divide(F.sum("tipopremat_espontaneo").cast("double"), F.sum("n_births")).alias("rate_espontaneo"),
         F.try_divide(F.sum("tipopremat_eletivo").cast("double"), F.sum("n_births")).alias("rate_eletivo"))
-    path = output_path(spark, "cluster_profiles", P.panel_slug(base))
+    path = scratch_path(spark, f"cluster_profiles-{P.panel_slug(base)}")
     prof.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -162,7 +162,7 @@ Z = specs.Z_COLUMNS
 
 
 def _save(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
-    path = output_path(spark, name, P.panel_slug(base))
+    path = scratch_path(spark, f"{name}-{P.panel_slug(base)}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -336,7 +336,7 @@ def _tree_frame(spark: SparkSession, base: str):
         (F.col("share_eletivo") * 100).alias("share_eletivo_pct"),
         (F.col("share_consprenat_menor_6") * 100).alias("share_consprenat_menor_6_pct"),
         "gini", "idhm").cache()
-    path = output_path(spark, "cluster_tree", P.panel_slug(base))
+    path = scratch_path(spark, f"cluster_tree-{P.panel_slug(base)}")
     TREE.fit_tree(rows, TREE_FEATURES, "cluster", path)
     root = TREE.prune(TREE.read_nodes(spark, path, KMEANS_K))
     leafed = rows.withColumn("leaf", TREE.leaf_expression(root, TREE_FEATURES))
@@ -476,10 +476,10 @@ def cluster_box_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def select_clusters(spark: SparkSession, base: str, noise: str = "relabel",
                     only: list[int] | None = None) -> DataFrame:
-    """Density labels for reports: noise as ``Outlier`` (or dropped), optionally some clusters."""
+    """Density labels for reports: noise as ``Outlier`` (or dropped), or ``only`` some clusters (0: noise)."""
     df = _dbscan_with_features(spark, base)
     if only is not None:
-        df = df.where(F.col("cluster").isin(list(only)) | (F.col("cluster") == 0))
+        df = df.where(F.col("cluster").isin(list(only)))
     if noise == "drop":
         df = df.where(F.col("cluster") != 0)
     grupo = F.when(F.col("cluster") == 0, F.lit("Outlier")).otherwise(F.col("cluster").cast("string"))

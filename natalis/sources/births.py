@@ -139,14 +139,15 @@ def classified_columns(clean: DataFrame) -> dict[str, Column]:
     return out
 
 
-def births_for_counting(births: DataFrame) -> DataFrame:
+def births_for_counting(births: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned and banded births with the raw codes the preterm rule needs.
 
     Carries every cleaned column, every band (suffixed ``_band`` where the name
-    clashes) and ``tipo_premat``.
+    clashes) and ``tipo_premat``, and the raw columns ``keep``.
     """
     cols = cleaned_columns()
     base = births.select(
+        *keep,
         *[cols[c].alias(c) for c in CLEAN_ORDER],
         trim_ws(F.col("GESTACAO")).alias("gest_code"),
         trim_ws(F.col("STTRABPART")).alias("induced_code"),

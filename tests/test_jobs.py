@@ -163,3 +163,29 @@ def test_stream_loads_one_per_batch_in_any_order(spark, odd):
                            os.path.join(work, "ck"), files_per_batch=1)
     want = facility.facility_preterm_counts(spark, odd).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_load_split_over_batches(spark, odd):
+    """One load that arrives as two files in two batches counts whole."""
+    import os
+    import time
+
+    from natalis.streaming.loads import run_panel_upsert
+
+    raw = read_table(spark, odd, "birth_records")
+    work = tempfile.mkdtemp(prefix="natalis-stream-")
+    landing = os.path.join(work, "landing")
+    for i in range(2):
+        half = raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(2)) == i)
+        half.coalesce(1).write.parquet(os.path.join(landing, f"part={i}"))
+        time.sleep(0.05)
+    got = run_panel_upsert(spark, landing + "/*", raw.schema, os.path.join(work, "table"),
+                           os.path.join(work, "ck"), files_per_batch=1)
+    want = facility.facility_preterm_counts(spark, odd).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_second_call_leaves_earlier_result_readable(spark, odd):
+    first = facility.facility_core_panel(spark, odd)
+    facility.facility_core_panel(spark, odd)
+    assert first.count() == facility.facility_core_panel(spark, odd).count()

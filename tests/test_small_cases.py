@@ -238,3 +238,17 @@ def test_range_method_matches_in_memory_percentile(spark):
     for g in a:
         assert (a[g]["a"], a[g]["b"], a[g]["c"], a[g]["n"]) == pytest.approx(
             (b[g]["a"], b[g]["b"], b[g]["c"], b[g]["n"]))
+
+
+def test_clean_names_are_unique(spark):
+    from natalis.operators.reshape import clean_names
+
+    names = clean_names(spark.createDataFrame([(1, 2, 3)], ["a", "a_2", "a!"])).columns
+    assert len(set(names)) == 3
+
+
+def test_normalize_name_drops_combining_marks(spark):
+    from natalis.functions.text import normalize_name
+
+    df = spark.createDataFrame([("Sa\u0303o Joa\u0303o",), ("S\u00e3o Jo\u00e3o",)], ["n"])
+    assert {r[0] for r in df.select(normalize_name(df.n)).collect()} == {"SAO JOAO"}
