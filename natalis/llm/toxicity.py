@@ -39,26 +39,54 @@ def _softmax_first(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(texts: list[str], toxic: list[int], steps: int = 50, rate: float = 1.0, seed: int = 7) -> np.ndarray:
+def _sums(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Sum of each run of values; ``begin`` has the place where each run begins."""
+    return np.add.reduceat(values, begin) if len(begin) else np.zeros(0)
+
+
+class Bags:
+    """Some texts as bags of words, and their distinct words as bags of n-grams."""
+
+    def __init__(self, texts: list[str]):
+        words: dict[str, int] = {}
+        docs, at, share = [], [], []
+        for d, text in enumerate(texts):
+            counts = Counter(WORD.findall(text.lower()))
+            total = sum(counts.values())
+            for w, c in counts.items():
+                docs.append(d)
+                at.append(words.setdefault(w, len(words)))
+                share.append(c / total)
+        grams = [subwords(w) for w in words]
+        self.texts, self.words = len(texts), len(words)
+        self.docs, self.at, self.share = np.array(docs, np.int64), np.array(at, np.int64), np.array(share)
+        self.size = np.array([len(g) for g in grams], np.int64)
+        self.begin = np.cumsum(self.size) - self.size
+        self.gram = np.fromiter((x for g in grams for x in g), np.int64, int(self.size.sum()))
+        # The same pairs of word and n-gram once more, by n-gram.
+        order = np.argsort(self.gram, kind="stable")
+        self.used, self.used_begin = np.unique(self.gram[order], return_index=True)
+        self.of_used = np.repeat(np.arange(self.words), self.size)[order]
+
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Mean over each text's words of the mean over their n-grams, for a value a bucket."""
+        word = _sums(values[self.gram], self.begin) / self.size
+        return np.bincount(self.docs, word[self.at] * self.share, self.texts)
+
+    def spread(self, gradient: np.ndarray) -> np.ndarray:
+        """The gradient of each bucket's value, from that of each text's mean."""
+        word = np.bincount(self.at, gradient[self.docs] * self.share, self.words) / self.size
+        out = np.zeros(BUCKETS)
+        out[self.used] = _sums(word[self.of_used], self.used_begin)
+        return out
+
+
+def fit(bags: Bags, toxic: list[int], steps: int = 50, rate: float = 1.0, seed: int = 7) -> np.ndarray:
     """Fit the model; returns each bucket's share in the difference of the two classes.
 
     The last entry is the bias. Both classes weigh the same. As everything between vectors and
     softmax is linear, one number a bucket is all that scoring needs.
     """
-    words: dict[str, int] = {}
-    docs, at, n = [], [], []
-    for d, text in enumerate(texts):
-        counts = Counter(WORD.findall(text.lower()))
-        total = sum(counts.values())
-        for w, c in counts.items():
-            docs.append(d)
-            at.append(words.setdefault(w, len(words)))
-            n.append(c / total)
-    grams = [subwords(w) for w in words]
-    size = np.array([len(g) for g in grams], dtype=np.int64)
-    of_word = np.repeat(np.arange(len(grams)), size)
-    gram = np.fromiter((x for g in grams for x in g), np.int64, int(size.sum()))
-    docs, at, n = np.array(docs, dtype=np.int64), np.array(at, dtype=np.int64), np.array(n)
     y = np.array(toxic, dtype=float)
     share = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
 
@@ -69,17 +97,13 @@ def fit(texts: list[str], toxic: list[int], steps: int = 50, rate: float = 1.0,
     params = [vectors, softmax, bias]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
 
-    def add_up(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-        return np.stack([np.bincount(index, v, length) for v in values.T], axis=1)
-
     for step in range(1, steps + 1):
-        word = add_up(of_word, vectors[gram], len(grams)) / np.maximum(size, 1)[:, None]
-        text = add_up(docs, word[at] * n[:, None], len(texts))
+        text = np.stack([bags.means(v) for v in np.ascontiguousarray(vectors.T)], axis=1)
         z = text @ softmax + bias
         p = _softmax_first(z[:, 1] - z[:, 0])
         g = ((p - y) * share)[:, None] * np.array([-1.0, 1.0])
-        back = add_up(at, (g @ softmax.T)[docs] * n[:, None], len(grams)) / np.maximum(size, 1)[:, None]
-        grads = [add_up(gram, back[of_word], BUCKETS), text.T @ g, g.sum(0)]
+        back = np.stack([bags.spread(v) for v in softmax @ g.T], axis=1)
+        grads = [back, text.T @ g, g.sum(0)]
         for q, d, m, v in zip(params, grads, first, second):
             m += 0.1 * (d - m)
             v += 0.01 * (d * d - v)
@@ -104,7 +128,7 @@ def raw_score(text: str, scores: dict[str, float]) -> float:
     return sum(map(scores.__getitem__, words)) / len(words) if words else 0.0
 
 
-def calibrate(shares: np.ndarray, texts: list[str], toxic: list[int]) -> np.ndarray:
+def calibrate(shares: np.ndarray, bags: Bags, toxic: list[int]) -> np.ndarray:
     """Shrink small shares to nothing and set the bias, on texts that the fit didn't see.
 
     Most n-grams tell nothing, and their small shares add up in long texts. Of several
@@ -118,15 +142,13 @@ def calibrate(shares: np.ndarray, texts: list[str], toxic: list[int]) -> np.ndar
     for part in (0.0, 0.5, 0.7, 0.8, 0.85, 0.9):
         cut = np.quantile(size[size > 0], part) if size.any() else 0.0
         less = np.sign(shares[:-1]) * np.maximum(size - cut, 0)
-        scores = _word_scores(less)
-        z = np.array([raw_score(t, scores) for t in texts])
+        z = bags.means(less)
         order = np.sort(z)
         for c in np.unique((order[1:] + order[:-1]) / 2):
             worth = (z[y] > c).mean() - 2 * (z[~y] > c).mean()
             if worth > best[0]:
                 scale = 3 / max(float(np.median(z[y])) - c, 1e-6)
                 best = (worth, np.append(less, -c) * scale)
-    worker_cache("toxicity").clear()
     return best[1]
 
 
@@ -140,7 +162,8 @@ def train(sample: list[tuple[str, int]]) -> np.ndarray:
     if any(len({label for _, label in part}) < 2 for part in (fitted, rest)):
         share = (sum(label for _, label in sample) + 0.5) / (len(sample) + 2)
         return np.append(np.zeros(BUCKETS), np.log(share / (1 - share)))
-    return calibrate(fit(*map(list, zip(*fitted))), *map(list, zip(*rest)))
+    shares = fit(Bags([text for text, _ in fitted]), [label for _, label in fitted])
+    return calibrate(shares, Bags([text for text, _ in rest]), [label for _, label in rest])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[str, int]]:
