@@ -45,10 +45,15 @@ def worker_cache(name: str) -> dict:
     """A dictionary that lives as long as this Python worker process.
 
     Functions reach the workers by value, with fresh globals for each task, so what
-    later tasks should find again is kept under a module name of its own.
+    later tasks should find again is kept under a module name of its own. Only one name's
+    dictionary is held: workers live on from one operator to the next, and so would their memos.
     """
     module = sys.modules.setdefault("natalis_worker_cache", types.ModuleType("natalis_worker_cache"))
-    return module.__dict__.setdefault(name, {})
+    held = module.__dict__.setdefault("held", {})
+    if name not in held:
+        held.clear()
+        held[name] = {}
+    return held[name]
 
 
 def parallelism(spark: SparkSession) -> int:

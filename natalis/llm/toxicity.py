@@ -119,7 +119,11 @@ def _word_scores(shares: np.ndarray) -> dict[str, float]:
             value = self[word] = float(shares[subwords(word)].mean())
             return value
 
-    return worker_cache("toxicity").setdefault(zlib.crc32(shares.tobytes()), Scores())
+    cache, model = worker_cache("toxicity"), zlib.crc32(shares.tobytes())
+    if model not in cache:
+        cache.clear()
+        cache[model] = Scores()
+    return cache[model]
 
 
 def raw_score(text: str, scores: dict[str, float]) -> float:
