@@ -61,6 +61,7 @@ class PieceEncoder:
         self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size() + 1)]
         self.spaced = self.whole(" a") != self.whole("a")
         self.words = (SPACED_WORDS if self.spaced else BARE_WORDS).findall
+        self.line_end = self.whole("\n")
         self.memo = _Memo(self._piece)
 
     def whole(self, text: str) -> bytes:
@@ -83,6 +84,9 @@ class PieceEncoder:
             if piece[1:-1].isalpha() and piece[-1] in ",." and piece[0] == " ":
                 return self.memo[piece[:-1]] + self.memo[piece[-1]]
         if not PLAIN.fullmatch(piece):
+            lines = piece.split("\n")
+            if len(lines) > 1 and all(map(PLAIN.fullmatch, lines)):  # a single line end stands alone
+                return self.line_end.join([self.memo[line] for line in lines])
             return self.whole(piece)
         words = self.words(piece if self.spaced else piece.lower())
         if len(words) == 1 and (self.spaced or words[0] != piece):
