@@ -4,7 +4,7 @@ The tree is grown by MLlib (Gini impurity, at least ``min_bucket`` rows per leaf
 on Spark. Its node table is read from the saved model and pruned on the driver
 (model-sized): a node with fewer than ``min_split`` rows is not split, and a split
 must lower the training error by at least ``cp`` times the root's error, checked
-from the root down. Leaves are then assigned by a column expression built from the
+from the root down. The pruned tree is stored as a table of its own. Leaves are then assigned by a column expression built from the
 pruned tree, and leaf predictions and class shares are recounted from the rows.
 """
 
@@ -68,7 +68,8 @@ def read_nodes(spark, model_path: str, n_classes: int) -> Node:
         node = Node(id=i, counts=stats[:n_classes])
         if r["leftChild"] >= 0:
             node.feature = r["split"]["featureIndex"]
-            node.threshold = float(r["split"]["leftCategoriesOrThreshold"][0])
+            # MLlib sends x <= t to the left, which is x < the next number after t.
+            node.threshold = float(np.nextafter(r["split"]["leftCategoriesOrThreshold"][0], np.inf))
             node.left = build(r["leftChild"])
             node.right = build(r["rightChild"])
         return node
@@ -92,6 +93,11 @@ def prune(root: Node, min_split: int = 20, cp: float = 0.01) -> Node:
         walk(node.right)
 
     walk(root)
+    return number_leaves(root)
+
+
+def number_leaves(root: Node) -> Node:
+    """Number the leaves from left to right and note each one's conditions."""
     leaves = []
 
     def number(node: Node, path: list):
@@ -107,6 +113,35 @@ def prune(root: Node, min_split: int = 20, cp: float = 0.01) -> Node:
     return root
 
 
+NODE_SCHEMA = "id int, counts array<double>, feature int, threshold double, left int, right int"
+
+
+def save_tree(spark, root: Node, path: str) -> None:
+    """Store the pruned tree as a table of its nodes."""
+    rows, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        below = [node.left, node.right] if node.left else []
+        rows.append((node.id, node.counts.tolist(), node.feature, node.threshold,
+                     *([x.id for x in below] or [None, None])))
+        todo += below
+    spark.createDataFrame(rows, NODE_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def load_tree(spark, path: str) -> Node:
+    """The tree that :func:`save_tree` stored."""
+    rows = {r["id"]: r for r in spark.read.schema(NODE_SCHEMA).parquet(path).collect()}
+
+    def build(i: int) -> Node:
+        r = rows[i]
+        node = Node(id=i, counts=np.array(r["counts"]), feature=r["feature"], threshold=r["threshold"])
+        if r["left"] is not None:
+            node.left, node.right = build(r["left"]), build(r["right"])
+        return node
+
+    return number_leaves(build(min(rows)))
+
+
 def leaf_expression(root: Node, features: list[str]) -> Column:
     """Column giving each row's leaf id under the pruned tree (x < t goes left)."""
     def expr(node: Node) -> Column:
@@ -132,8 +167,8 @@ def leaves(root: Node) -> list[Node]:
 
 
 def format_threshold(t: float) -> str:
-    """Threshold as short readable text."""
-    return f"{t:.6g}"
+    """The shortest text that reads back as the same number."""
+    return repr(float(t))
 
 
 def rule_text(node: Node, names: list[str]) -> str:

@@ -338,7 +338,9 @@ def _tree_frame(spark: SparkSession, base: str):
         "gini", "idhm").cache()
     path = scratch_path(spark, f"cluster_tree-{P.panel_slug(base)}")
     TREE.fit_tree(rows, TREE_FEATURES, "cluster", path)
-    root = TREE.prune(TREE.read_nodes(spark, path, KMEANS_K))
+    pruned = scratch_path(spark, f"cluster_tree_pruned-{P.panel_slug(base)}")
+    TREE.save_tree(spark, TREE.prune(TREE.read_nodes(spark, path, KMEANS_K)), pruned)
+    root = TREE.load_tree(spark, pruned)
     leafed = rows.withColumn("leaf", TREE.leaf_expression(root, TREE_FEATURES))
     counts = leafed.groupBy("leaf", "cluster").agg(F.count(F.lit(1)).alias("c"))
     from pyspark.sql.window import Window

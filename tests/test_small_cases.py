@@ -252,3 +252,34 @@ def test_normalize_name_drops_combining_marks(spark):
 
     df = spark.createDataFrame([("Sa\u0303o Joa\u0303o",), ("S\u00e3o Jo\u00e3o",)], ["n"])
     assert {r[0] for r in df.select(normalize_name(df.n)).collect()} == {"SAO JOAO"}
+
+
+def test_stored_tree_and_its_rules_place_every_row_alike(spark, tmp_path):
+    from natalis.cluster import tree
+
+    # Classes part at values that six digits can't tell apart, and a third class within one side.
+    rows = [(float(i % 7), 1 + (i % 2) * 1e-9, 1 + (i % 2) + (i % 2) * (i % 7 > 3)) for i in range(420)]
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    tree.fit_tree(df, ["a", "b"], "label", str(tmp_path / "grown"))
+    root = tree.prune(tree.read_nodes(spark, str(tmp_path / "grown"), 3))
+    tree.save_tree(spark, root, str(tmp_path / "pruned"))
+    stored = tree.load_tree(spark, str(tmp_path / "pruned"))
+    leaves = tree.leaves(stored)
+    assert len(leaves) == 3 == len(tree.leaves(root))
+    placed = df.withColumn("leaf", tree.leaf_expression(stored, ["a", "b"])).cache()
+    assert placed.select("leaf", "label").distinct().count() == 3
+    for leaf in leaves:
+        rule = placed.where(tree.rule_text(leaf, ["a", "b"]))
+        assert rule.where(f"leaf <> {leaf.leaf_id}").isEmpty() and rule.count() == leaf.n
+
+
+def test_threshold_itself_goes_where_the_learner_sends_it(spark, tmp_path):
+    from natalis.cluster import tree
+
+    df = spark.createDataFrame([(float(i), 1 + (i >= 50)) for i in range(100)], "a double, label int")
+    model = tree.fit_tree(df, ["a"], "label", str(tmp_path / "grown"))
+    root = tree.prune(tree.read_nodes(spark, str(tmp_path / "grown"), 2))
+    at = float(spark.read.parquet(str(tmp_path / "grown" / "data")).where("id = 0")
+               .first()["split"]["leftCategoriesOrThreshold"][0])
+    row = spark.createDataFrame([(at,)], "a double")
+    assert row.select(tree.leaf_expression(root, ["a"])).first()[0] == 1 and model.depth == 1
