@@ -112,7 +112,8 @@ def test_near_matches(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(texts, name):
     encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    odd = ["x<|endoftext|> y", "A.B. c!?", "a\n b", " , .", "I'll we've 12.5", "\0 a", "É È"]
+    odd = ["x<|endoftext|> y", "A.B. c!?", "a\n b", " , .", "I'll we've 12.5", "\0 a", "É È",
+           "a.\nThe\nend", "\na", "a\n", "x\n\ny", "é\nÉa's\n're", "1\n2", "!\n?", "\n"]
     for t in [t or "" for t in texts] + odd:
         assert encoder.encode(t) == encoder.whole(t)
 
