@@ -166,6 +166,25 @@ def test_divisive_cuts_are_nested(blobs):
         assert all(len(p) == 1 for p in parent_of.values())
 
 
+def _splinter_group(x, ids):
+    """The splinter group by the plain rule, all distances at hand."""
+    d, rest, group = _dist(x), list(range(len(x))), []
+    while len(rest) > 1:
+        gap = [d[i, rest].sum() / (len(rest) - 1) - (d[i, group].mean() if group else 0) for i in rest]
+        best = min(range(len(rest)), key=lambda j: (-gap[j], ids[rest[j]]))
+        if group and gap[best] <= 0:
+            break
+        group.append(rest.pop(best))
+    return set(ids[group])
+
+
+@pytest.mark.parametrize("shortlist", [7, 60, 512])
+def test_splinter_group_equals_brute_force(blobs, shortlist):
+    df, ids, x = blobs
+    got = divisive.splinter_split(df, COLS, shortlist).where("side = 1").collect()
+    assert {r["id"] for r in got} == _splinter_group(x, ids)
+
+
 def test_two_means_divisive_is_nested(blobs):
     df, ids, x = blobs
     out = divisive.divisive(df, "id", COLS, max_k=4, method="two_means").collect()

@@ -78,11 +78,10 @@ def test_splinter_splits_in_order(nine):
     assert sorted(map(sorted, per_k[4].values())) == [[1, 2, 3], [4], [5, 6, 7, 8], [9]]
 
 
-def test_splinter_diameters():
-    x = np.array([[a, b] for _, a, b in NINE], dtype=float)
-    assert divisive.diameter(x) == pytest.approx(20.099751, abs=1e-6)
-    assert divisive.diameter(x[0:8]) == pytest.approx(14.212670, abs=1e-6)
-    assert divisive.diameter(x[0:4]) == pytest.approx(3.605551, abs=1e-6)
+def test_splinter_diameters(nine):
+    side = lambda n: nine.withColumn("side", (F.substring("id", 2, 1).cast("int") > n).cast("int"))
+    for n, want in ((9, 20.099751), (8, 14.212670), (4, 3.605551)):
+        assert divisive.diameters(side(n), ["x", "y"], "side")[0] == pytest.approx(want, abs=1e-6)
 
 
 def test_knn_second_neighbour(nine):
