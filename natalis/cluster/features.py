@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,30 +47,61 @@ def one_row_per_facility(panel: DataFrame) -> DataFrame:
     return picked.select("cnes", *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
-def facility_rows(panel: DataFrame, year: int) -> DataFrame:
-    """The kept panel row of each facility in ``year``, with shares and complete cases."""
+SHARES = {"share_espontaneo": "tipopremat_espontaneo", "share_eletivo": "tipopremat_eletivo",
+          "share_consprenat_menor_6": "consprenat_menor_que_6_consultas"}
+
+
+def with_shares(rows: DataFrame) -> DataFrame:
+    """Add the three shares of a facility's births."""
+    return rows.withColumns({share: F.try_divide(F.col(count).cast("double"), F.col("n_cnes"))
+                             for share, count in SHARES.items()})
+
+
+def facility_rows(panel: DataFrame, year: int, absent: str = "zero") -> DataFrame:
+    """The kept panel row of each facility in ``year``, with shares and complete cases.
+
+    With ``absent="null"`` a count without any birth is missing, and its facility drops out.
+    """
     rows = one_row_per_facility(panel.where(F.col("ano") == year))
-    rows = rows.withColumns({
-        "share_espontaneo": F.try_divide(F.col("tipopremat_espontaneo").cast("double"), F.col("n_cnes")),
-        "share_eletivo": F.try_divide(F.col("tipopremat_eletivo").cast("double"), F.col("n_cnes")),
-        "share_consprenat_menor_6": F.try_divide(
-            F.col("consprenat_menor_que_6_consultas").cast("double"), F.col("n_cnes")),
-    })
-    return complete_cases(rows, COMPLETE_COLUMNS)
+    if absent == "null":
+        rows = rows.withColumns({c: F.nullif(F.col(c), F.lit(0)) for c in SHARES.values()})
+    return complete_cases(with_shares(rows), COMPLETE_COLUMNS)
 
 
+INDICES = ["indice_de_gini_2010_municipio", "idhm_2010_municipio"]
+REASONS = ["no_eletivo", "no_espontaneo", "no_few_visits", "no_link"]
 FEATURE_ORDER = ["cnes", *specs.RAW_FEATURES, *specs.Z_COLUMNS]
 
 
-def facility_features(panel: DataFrame, year: int = specs.STUDY_YEAR) -> DataFrame:
+def facility_features(panel: DataFrame, year: int = specs.STUDY_YEAR, absent: str = "zero") -> DataFrame:
     """Six raw and standardised features per facility: the clustering input.
 
     In order: keep the year, one row per facility, shares, complete cases, then
-    standardise over the kept rows.
+    standardise over the kept rows. ``absent`` is that of :func:`facility_rows`.
     """
-    rows = facility_rows(panel, year).select(
+    rows = facility_rows(panel, year, absent).select(
         "cnes", F.col("n_cnes").cast("double").alias("n_cnes"), "share_espontaneo",
         "share_eletivo", "share_consprenat_menor_6",
         F.col("indice_de_gini_2010_municipio").alias("gini"),
         F.col("idhm_2010_municipio").alias("idhm"))
     return standardize(rows, specs.RAW_FEATURES, specs.Z_COLUMNS).select(*FEATURE_ORDER)
+
+
+def study_sample(panel: DataFrame, year: int = specs.STUDY_YEAR) -> DataFrame:
+    """Every facility with the reasons it drops out of the study, if any.
+
+    The study keeps facilities that have elective, spontaneous and few-visit births and are
+    linked to all other tables. Their features are standardised over the kept ones alone
+    and are NULL for the others.
+    """
+    rows = with_shares(one_row_per_facility(panel.where(F.col("ano") == year)))
+    missing = lambda c: F.col(c).isNull() | F.isnan(F.col(c).cast("double")) if c in INDICES else F.col(c).isNull()
+    rows = rows.withColumns({
+        "no_eletivo": F.col("tipopremat_eletivo") == 0, "no_espontaneo": F.col("tipopremat_espontaneo") == 0,
+        "no_few_visits": F.col("consprenat_menor_que_6_consultas") == 0,
+        "no_link": reduce(or_, map(missing, ["nome_uf", "nome_mun", "tipo_cnes", "vinc_sus", *INDICES]))})
+    rows = rows.withColumn("kept", ~reduce(or_, map(F.col, REASONS)))
+    raw = ["n_cnes", *SHARES, *INDICES]
+    masked = [f"_{c}" for c in raw]
+    rows = rows.withColumns({m: F.when(F.col("kept"), F.col(c).cast("double")) for m, c in zip(masked, raw)})
+    return standardize(rows, masked, specs.Z_COLUMNS).select("cnes", "n_cnes", *REASONS, "kept", *specs.Z_COLUMNS)
