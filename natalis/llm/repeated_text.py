@@ -3,8 +3,8 @@
 Every ``length``-byte window of a text is dealt out by its smallest half-length gram, a
 choice that depends on the window's content alone, so equal windows meet in one place.
 A bitmap of fixed size first drops the grams that occur once. Of the rest, only the
-windows' own bytes are shuffled, neighbours that share a gram as one string. Text is
-taken as UTF-8 bytes, and all windows of all texts are judged on the input.
+windows' own bytes are shuffled, neighbours that share a gram as one string. A task sends
+an equal string twice at most: its further places are known to repeat. Text is taken as UTF-8 bytes, and all windows of all texts are judged on the input.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from natalis.llm.common import id_and_text, parallelism, worker_cache
 BASE = 0x9E3779B97F4A7C15
 PIECE = (1 << 24) - (1 << 16)  # windows of a text looked at together
 BITMAP_BITS = 1 << 27
+HELD_STRINGS = 1 << 20  # strings whose number of places a task remembers at a time
 DOCUMENT = "doc_id long, text_key long"
 
 
@@ -100,6 +102,7 @@ def repeated_windows(docs: DataFrame, length: int = 200) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(_shared_bits(docs, length))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[int, int] = {}
         for batch in batches:
             for doc_id, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
                 data = text.encode()
@@ -108,14 +111,25 @@ def repeated_windows(docs: DataFrame, length: int = 200) -> DataFrame:
                 keep = (bits.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
                 grams, first, last = grams[keep], first[keep], last[keep]
                 if len(grams):
-                    cut = [data[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
+                    cut: list[bytes | None] = [data[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
+                    for i, string in enumerate(cut):
+                        mark = hash(string)
+                        sent[mark] = sent.get(mark, 0) + 1
+                        if sent[mark] > 2:
+                            cut[i], grams[i] = None, (doc_id or 0) ^ i  # meets no other string: any task will do
+                    if len(sent) > HELD_STRINGS:
+                        sent.clear()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(grams), pa.array([doc_id] * len(cut), pa.int64()), pa.array([key] * len(cut), pa.int64()),
-                         pa.array(first), pa.array(cut, pa.binary())], ["gram", "doc_id", "text_key", "first", "bytes"])
+                         pa.array(first), pa.array(last), pa.array(cut, pa.binary())],
+                        ["gram", "doc_id", "text_key", "first", "last", "bytes"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, places, rows, kept = [], [], [], []
         for batch in batches:
+            known = batch["bytes"].is_null()
+            yield batch.filter(known).select(["doc_id", "text_key", "first", "last"])
+            batch = batch.filter(pc.invert(known))
             column = batch["bytes"]
             size = np.array([len(x) for x in column.to_pylist()], np.int64)
             if not len(size):
@@ -146,7 +160,7 @@ def repeated_windows(docs: DataFrame, length: int = 200) -> DataFrame:
             out = ids.append_column("first", pa.array(place[begin])).append_column("last", pa.array(place[end]))
             yield from out.combine_chunks().to_batches()
 
-    return (docs.mapInArrow(strings, f"gram long, {DOCUMENT}, first long, bytes binary")
+    return (docs.mapInArrow(strings, f"gram long, {DOCUMENT}, first long, last long, bytes binary")
             .repartition(parallelism(docs.sparkSession), "gram")
             .mapInArrow(meet, f"{DOCUMENT}, first long, last long"))
 

@@ -83,6 +83,16 @@ def test_repeats(spark, texts):
     assert got == {i: bytes(x for x, g in zip(b, gone[i]) if not g) for i, b in enumerate(data)}
 
 
+def test_repeats_in_many_places(spark):
+    """Strings that one task sees more than twice, whole and within other text."""
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(90))
+    texts = [passage] * 5 + [f"{i} before {passage} after {i}" for i in range(5)] + ["x" * 199, None]
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(table(spark, texts).coalesce(1)).collect()}
+    assert all(got[i] == b"" for i in range(5))
+    assert all(got[5 + i] == f"{i}{i}".encode() for i in range(5))
+    assert (got[10], got[11]) == (b"x" * 199, b"")
+
+
 def test_contamination(spark, texts):
     items = [("a", " ".join(texts[0].split()[5:25])), ("b", "three ONE two"), ("c", None), (None, "one"), ("d", "..")]
     found = contamination(table(spark, texts), spark.createDataFrame(items, "item_id string, text string"))
