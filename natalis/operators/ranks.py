@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_RANGES = 64
+RANGE_VALUES = 100_000  # distinct values of a group that one task ranks, about
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -36,8 +36,13 @@ def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
 
 
 def cumulative_counts(counts: DataFrame, groups: list[str], value: str,
-                      ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add ``before`` (rows of the group with a smaller value) and ``n`` (group size)."""
+                      range_values: int = RANGE_VALUES) -> DataFrame:
+    """Add ``before`` (rows of the group with a smaller value) and ``n`` (group size).
+
+    The number of ranges follows the number of distinct values in the largest group.
+    """
+    widest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    ranges = 2 + widest // range_values
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.groupBy(*groups).agg(
         F.percentile_approx(value, probs, 10000).alias("_bounds"))
@@ -58,7 +63,7 @@ def cumulative_counts(counts: DataFrame, groups: list[str], value: str,
 
 
 def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
-              names: list[str] | None = None, ranges: int = DEFAULT_RANGES) -> DataFrame:
+              names: list[str] | None = None, range_values: int = RANGE_VALUES) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The quantile at p sits at 0-based position (n - 1) p of the sorted values. Returns
@@ -66,37 +71,13 @@ def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
     return quantiles_of_counts(value_counts(df, groups, value).cache(), groups, value, probs,
-                               names, ranges)
-
-
-# Largest number of distinct values per group for which a group's quantiles are
-# computed by Spark's exact ``percentile`` aggregate, which holds a group's distinct
-# values (with their counts) in memory; larger groups use the range method.
-IN_MEMORY_DISTINCT_MAX = 200_000
+                               names, range_values)
 
 
 def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
-                        names: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows.
-
-    Groups are checked first: when no group has more than ``IN_MEMORY_DISTINCT_MAX``
-    distinct values, one weighted ``percentile`` aggregate answers exactly; otherwise
-    the range method below keeps every task bounded.
-    """
-    widest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if widest <= IN_MEMORY_DISTINCT_MAX:
-        agg = counts.groupBy(*groups).agg(
-            F.sum("cnt").alias("n"),
-            F.percentile(F.col(value).cast("double"), F.lit(list(probs)), F.col("cnt")).alias("_q"))
-        return agg.select(*groups, "n", *[F.col("_q")[i].cast("double").alias(nm)
-                                          for i, nm in enumerate(names)])
-    return _quantiles_by_ranges(counts, groups, value, probs, names, ranges)
-
-
-def _quantiles_by_ranges(counts: DataFrame, groups: list[str], value: str, probs: list[float],
-                         names: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Exact quantiles through range offsets and in-range windows (any group size)."""
-    cum = cumulative_counts(counts, groups, value, ranges).cache()
+                        names: list[str], range_values: int = RANGE_VALUES) -> DataFrame:
+    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows."""
+    cum = cumulative_counts(counts, groups, value, range_values).cache()
     sizes = cum.groupBy(*groups).agg(F.max("n").alias("n"))
     # 1-based ranks of the two order statistics around each position.
     targets = []
@@ -160,49 +141,21 @@ def mid_ranks(df: DataFrame, groups: list[str], value: str, label: str) -> DataF
     return cum.withColumn("midrank", F.col("before") + (F.col("cnt") + 1) / 2.0)
 
 
-# Rows sampled to cut non-numeric values into ranges.
-BOUND_SAMPLE_ROWS = 20_000
+POSITION_BITS = 33  # of an increasing id: the row's place in its partition
 
 
-def _range_bounds(df: DataFrame, value: str, ranges: int) -> list:
-    """About ``ranges - 1`` ascending cut points of a column's values.
-
-    Numbers use approximate quantiles; other orderable types (text ids) use the
-    quantiles of a bounded random sample. Any cut points give exact ranks; good ones
-    only keep the ranges even.
-    """
-    from pyspark.sql.types import NumericType
-
-    if isinstance(df.schema[value].dataType, NumericType):
-        probs = [i / ranges for i in range(1, ranges)]
-        got = df.agg(F.percentile_approx(value, probs, 10000).alias("_b")).first()["_b"]
-        return sorted({float(b) for b in got or [] if b is not None})
-    n = df.count()
-    frac = min(1.0, BOUND_SAMPLE_ROWS / max(n, 1))
-    sample = sorted(r[0] for r in df.select(value).where(F.col(value).isNotNull())
-                    .sample(fraction=frac, seed=17).collect())
-    if not sample:
-        return []
-    return sorted({sample[(i * len(sample)) // ranges] for i in range(1, ranges)})
-
-
-def global_rank(df: DataFrame, value: str, tiebreak: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def global_rank(df: DataFrame, value: str, tiebreak: str) -> DataFrame:
     """1-based rank of every row by ``(value, tiebreak)`` without a one-partition sort.
 
-    Rows are cut into value ranges by approximate quantiles; each range's offset
-    comes from the (small) table of range sizes, and a window inside each range
-    numbers its rows. Equal values share a range, so ties are ordered by
-    ``tiebreak`` exactly.
+    Rows are dealt out by ranges of both columns, so equal values spread over tasks, too.
+    A row's rank is its place in its sorted range plus the sizes of the ranges before.
     """
-    bounds = _range_bounds(df, value, ranges)
-    c = df.withColumn("_rg", F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                                             lambda b: b < F.col(value))))
-    sizes = c.groupBy("_rg").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, acc = {}, 0
-    for r in sorted(sizes, key=lambda r: r["_rg"]):
-        offsets[r["_rg"]] = acc
-        acc += r["_n"]
-    off = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-    w = Window.partitionBy("_rg").orderBy(value, tiebreak)
-    return (c.withColumn("rank", F.element_at(off, F.col("_rg")) + F.row_number().over(w))
-            .drop("_rg"))
+    placed = (df.repartitionByRange(value, tiebreak).sortWithinPartitions(value, tiebreak)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_id", POSITION_BITS)
+    offsets, before = [F.lit(-1), F.lit(0)], 0
+    for r in sorted(placed.groupBy(part.alias("part")).count().collect()):  # a row for each partition
+        offsets += [F.lit(r["part"]), F.lit(before)]
+        before += r["count"]
+    place = F.col("_id").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return placed.withColumn("rank", F.element_at(F.create_map(*offsets), part) + place + 1).drop("_id")

@@ -159,7 +159,7 @@ def test_quantiles_many_ranges_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.round(rng.normal(size=3000), 2)
     df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, v double")
-    r = ranks.quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ranges=16).first()
+    r = ranks.quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], range_values=20).first()
     assert (r["q10"], r["q50"], r["q90"]) == pytest.approx(tuple(np.quantile(vals, [0.1, 0.5, 0.9])))
 
 
@@ -170,12 +170,12 @@ def test_global_rank_breaks_ties(spark):
 
 
 def test_global_rank_of_text_matches_sorting(spark):
-    """Text values are ranked through sampled cut points; ranks equal a full sort."""
+    """Text values are ranked, too; ranks equal a full sort."""
     rng = np.random.default_rng(5)
     ids = [f"{int(v):07d}" for v in rng.integers(0, 10**6, size=2500)]
     rows = [(f"r{i}", v) for i, v in enumerate(ids)] + [("z0", ""), ("z1", "0000000")]
     df = spark.createDataFrame(rows, "rid string, v string")
-    got = {r["rid"]: r["rank"] for r in ranks.global_rank(df, "v", "rid", ranges=8).collect()}
+    got = {r["rid"]: r["rank"] for r in ranks.global_rank(df, "v", "rid").collect()}
     want = {rid: i + 1 for i, (v, rid) in enumerate(sorted((v, rid) for rid, v in rows))}
     assert got == want
 
@@ -224,19 +224,25 @@ def test_t_distribution_helpers():
     assert math.isclose(inference.betainc(2, 3, 1.0), 1.0)
 
 
-def test_range_method_matches_in_memory_percentile(spark):
+@pytest.mark.parametrize("range_values", [150, 100_000])
+def test_quantiles_match_percentile(spark, range_values):
     rng = np.random.default_rng(5)
     vals = np.round(rng.exponential(size=2000), 3)
     df = spark.createDataFrame([("a" if i % 3 else "b", float(v)) for i, v in enumerate(vals)],
                                "g string, v double")
-    counts = ranks.value_counts(df, ["g"], "v").cache()
-    a = {r["g"]: r for r in ranks.quantiles_of_counts(counts, ["g"], "v", [0.25, 0.5, 0.9],
-                                                      ["a", "b", "c"]).collect()}
-    b = {r["g"]: r for r in ranks._quantiles_by_ranges(counts, ["g"], "v", [0.25, 0.5, 0.9],
-                                                       ["a", "b", "c"], ranges=8).collect()}
-    for g in a:
-        assert (a[g]["a"], a[g]["b"], a[g]["c"], a[g]["n"]) == pytest.approx(
-            (b[g]["a"], b[g]["b"], b[g]["c"], b[g]["n"]))
+    probs = [0.25, 0.5, 0.9]
+    got = {r["g"]: r for r in ranks.quantiles(df, ["g"], "v", probs, ["a", "b", "c"], range_values).collect()}
+    for g in "ab":
+        own = [v for i, v in enumerate(vals) if (i % 3 > 0) == (g == "a")]
+        assert got[g]["n"] == len(own)
+        assert [got[g][c] for c in "abc"] == pytest.approx(list(np.quantile(own, probs)))
+
+
+def test_global_rank_orders_ties(spark):
+    rows = [(float(i % 3), f"k{i:04d}") for i in range(500)]
+    got = ranks.global_rank(spark.createDataFrame(rows, "v double, k string"), "v", "k").collect()
+    assert [(r["v"], r["k"]) for r in sorted(got, key=lambda r: r["rank"])] == sorted(rows)
+    assert sorted(r["rank"] for r in got) == list(range(1, 501))
 
 
 def test_clean_names_are_unique(spark):
