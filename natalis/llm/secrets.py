@@ -17,9 +17,10 @@ ASSIGN = (r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x20
 # Runs below the least length never match, and can't hide a longer run.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?!=)[A-Za-z0-9+/_=-]{20,}"  # "=" pads the end of a secret, and never starts one
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+LINES = ("-----", "_____", "/////", "+++++", "+---+---+", "+===+===+", "-=-=-=-")
 
 
 def _spans(text: Column, found: Column, pattern: str, kind: int) -> Column:
@@ -40,6 +41,20 @@ def _spans(text: Column, found: Column, pattern: str, kind: int) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step)["out"]).otherwise(F.array().cast(SPAN))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of all ``spans``, so that every other character keeps its place."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(a: Column, s: Column) -> Column:
+        end = F.greatest(a["at"], s["end"])
+        between = text.substr(a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), end - F.greatest(a["at"], s["start"]))
+        return F.struct(end.alias("at"), F.concat(a["out"], between, blank).alias("out"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), begin, step, lambda a: F.concat(
+        a["out"], text.substr(a["at"] + 1, F.length(text))))).otherwise(text)
+
+
 def _codes(c: Column) -> Column:
     return F.instr(F.lit(ALPHABET), c)
 
@@ -74,37 +89,48 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
         (a["sum"] + F.get(table, a["last"] * (len(ALPHABET) + 1) + _codes(c))).alias("sum")))["sum"]
 
 
+def _identifiers(word: Column) -> Column:
+    """A word as paths, constants, class names and settings write it, and ruled lines."""
+    upper, title = F.upper(word), F.initcap(word)
+    return F.array(F.concat(F.lit("/"), word, F.lit("/"), title, F.lit("/")), F.concat(upper, F.lit("_"), upper),
+                   F.concat(title, title), F.concat(word, F.lit("="), word, F.lit("-"), word), *map(F.lit, LINES))
+
+
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``value, random`` from texts: values that patterns find, against long ordinary words."""
+    """``value, random`` from texts: values that patterns find, against long ordinary words and identifiers made of them."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     secret = F.concat(F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)),
                       F.filter(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= 16))
     plain = F.regexp_extract_all(text, F.lit(r"(?<![^\s])[A-Za-z_-]{6,}(?![^\s,.])"), F.lit(0))
+    word = docs.select(F.explode(plain).alias("value"))
+    written = word.distinct().select(F.explode(_identifiers(F.col("value"))).alias("value"))
     return (docs.select(F.explode(secret).alias("value"), F.lit(1).alias("random"))
-            .unionByName(docs.select(F.explode(plain).alias("value"), F.lit(0).alias("random"))))
+            .unionByName(word.unionByName(written).withColumn("random", F.lit(0))))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", least: float = 0.0) -> DataFrame:
     """``docs`` with ``spans``: every secret as (start, kind, end), by start, then kind.
 
     ``kind`` indexes ``KINDS``. Positions count characters. A random string is a token of 20
-    characters or more with a digit, a log-likelihood ratio above ``least``, and no pattern's span
-    over it. Null and empty texts have none. A column of ``docs`` named ``spans`` is replaced.
+    characters or more with a log-likelihood ratio above ``least``. What patterns find is cut out
+    of the text first, so a secret right beside a key's id is judged by itself. Null and empty
+    texts have none. A column of ``docs`` named ``spans`` is replaced.
     """
     docs = docs.drop(*[c for c in ("spans",) if c != text_col])
     text = F.col("_text")
     every = lambda pattern, group=0: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     rows = (docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
-            .withColumns({"_assign": every(ASSIGN), "_access": every(ACCESS), "_hex": every(HEX),
-                          "_random": every(CANDIDATE)}))
+            .withColumns({"_assign": every(ASSIGN), "_access": every(ACCESS), "_hex": every(HEX)}))
     long_enough = F.zip_with(_spans(text, F.col("_assign"), ASSIGN, 0), every(ASSIGN, 2),
                              lambda s, v: F.when(F.length(v) >= 6, s))
     assign = F.when(F.size("_assign") > 0, F.filter(long_enough, lambda s: s.isNotNull())) \
         .otherwise(F.array().cast(SPAN))
     rows = rows.withColumn("_base", F.concat(assign, _spans(text, F.col("_access"), ACCESS, 1),
                                              _spans(text, F.col("_hex"), HEX, 2)))
-    scored = F.zip_with(_spans(text, F.col("_random"), CANDIDATE, 3), F.col("_random"), lambda s, v: F.when(
-        v.rlike("[0-9]") & (log_ratio(v, ratios) > least), s))
-    free = lambda s: s.isNotNull() & ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.when(F.size("_random") > 0, F.filter(scored, free)).otherwise(F.array().cast(SPAN))
+    rest = F.col("_rest")
+    rows = rows.withColumn("_rest", _blanked(text, F.col("_base")))
+    rows = rows.withColumn("_random", F.regexp_extract_all(rest, F.lit(CANDIDATE), F.lit(0)))
+    scored = F.zip_with(_spans(rest, F.col("_random"), CANDIDATE, 3), F.col("_random"),
+                        lambda s, v: F.when(log_ratio(v, ratios) > least, s))
+    added = F.when(F.size("_random") > 0, F.filter(scored, lambda s: s.isNotNull())).otherwise(F.array().cast(SPAN))
     return rows.select(*[F.col(c) for c in docs.columns], F.array_sort(F.concat("_base", added)).alias("spans"))

@@ -204,6 +204,22 @@ def test_secrets(spark):
                    3: [("random", 4, 25)]}
 
 
+def test_secrets_without_digits_or_beside_a_key_id(spark):
+    """All credentials here are made up for the test."""
+    rng = random.Random(3)
+    letters = secrets.ALPHABET[:52]
+    draw = lambda n, of: "".join(rng.choice(of) for _ in range(n))
+    words = "international organisation government development information references published "
+    known = table(spark, [words * 3 + "secret=" + draw(40, secrets.ALPHABET[:62]) for _ in range(100)])
+    key, plain, access = draw(40, secrets.ALPHABET[:62]), draw(24, letters), "AKIA" + "Q7" * 8
+    texts = [f"see {plain} there", f"{access}={key}", f"é {access}/{key} {access}", "-" * 30 + " " + "=" * 30,
+             "/published/information/references/ INTERNATIONAL_ORGANISATION"]
+    found = secrets.find_secrets(table(spark, texts), secrets.fit_markov(secrets.labelled_samples(known)))
+    got = {r.doc_id: [(secrets.KINDS[s.kind], s.start, s.end) for s in r.spans] for r in found.collect()}
+    assert got == {0: [("random", 4, 28)], 1: [("access", 0, 20), ("random", 21, 61)],
+                   2: [("access", 2, 22), ("random", 22, 63), ("access", 64, 84)], 3: [], 4: []}
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("false")
     items = spark.createDataFrame([("a", "b")], "item_id string, text string")
