@@ -43,13 +43,13 @@ def rarest_terms(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """The two rarest terms of each window by their count in ``docs``.
 
     One row for each (window, term): ``term, offset`` in the window, ``rank``, how many
-    ``lists`` the window has, and the window itself.
+    ``lists`` the window has, and the window itself. Items may share an id, as pooled suites do.
     """
     terms = windows.select("item_id", "first", "words", F.posexplode("words").alias("offset", "term"))
     vocabulary = bounded_broadcast(terms.select("term").distinct(), MAX_BROADCAST_TERMS)
     counts = (docs.select(F.explode(words(F.col("text"))).alias("term"))
               .join(vocabulary, "term", "left_semi").groupBy("term").count())
-    by_count = Window.partitionBy("item_id", "first").orderBy(F.coalesce("count", F.lit(0)), "offset")
+    by_count = Window.partitionBy("item_id", "first", "words").orderBy(F.coalesce("count", F.lit(0)), "offset")
     return (terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(by_count))
             .where("rank <= 2").select(
                 "term", "offset", "rank", F.least(F.size("words"), F.lit(2)).alias("lists"),
@@ -62,19 +62,22 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
 
     ``hits`` lists the exact phrase matches as (start, end) word positions, end exclusive;
     ``n_hit`` counts the words inside any of them; ``items`` holds the items that have one.
-    Null texts have no words; items without words match nothing. Rows that repeat id and
+    Null texts have no words; items without words match nothing. What an item without an id
+    matches counts in ``hits`` and ``n_hit``, but has no name in ``items``. Rows that repeat id and
     text give one row; rows that share only the id stay apart by ``text_key``.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
-    anchors = stored(rarest_terms(item_windows(items.where("item_id is not null"), window), docs), "rarest-terms")
+    anchors = stored(rarest_terms(item_windows(items, window), docs), "rarest-terms")
     start = F.col("position") - F.col("offset")
-    phrase = F.when((start >= 0) & (F.col("rank") == 1),
-                    F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
+    exact = F.when((start >= 0) & (F.col("rank") == 1),
+                   F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
     lists = (postings(docs).join(bounded_broadcast(anchors, MAX_BROADCAST_TERMS), "term", "left")
-             .where("item_id is not null or position is null or position = 0")
+             .where("phrase is not null or position is null or position = 0")
              .select("doc_id", "text_key", F.greatest(F.size("words"), F.lit(0)).alias("n_words"), "item_id", "first",
-                     start.alias("start"), F.size("phrase").alias("length"), "lists", "rank", phrase.alias("exact")))
+                     start.alias("start"), F.size("phrase").alias("length"), "lists", "rank", exact.alias("exact")))
+    # Windows of items that share an id can meet in one group. That is harmless: where one
+    # of them stands whole, both its terms are met. So the phrases needn't be shuffled.
     starts = (lists.groupBy("doc_id", "text_key", "n_words", "item_id", "first", "start", "length", "lists")
               .agg(F.count_distinct("rank").alias("met"), F.max("exact").alias("exact")))
     found = (F.col("met") == F.col("lists")) & F.col("exact")
@@ -98,10 +101,10 @@ def near_matches(docs: DataFrame, items: DataFrame, distance: int = 20, window:
     docs, items = docs.select("doc_id", "text"), items.select(F.col("item_id").cast("string"), "text")
     anchors = stored(rarest_terms(item_windows(items, window), docs), "rarest-terms").where("lists = 2")
     found = (postings(docs).drop("words").join(bounded_broadcast(anchors, MAX_BROADCAST_TERMS), "term")
-             .select("doc_id", "text_key", "item_id", "first", "rank", "position",
+             .select("doc_id", "text_key", "item_id", "phrase", "rank", "position",
                      F.floor(F.col("position") / distance).alias("range")).distinct())
-    key = ["doc_id", "text_key", "item_id", "first", "range"]
+    key = ["doc_id", "text_key", "phrase", "range"]
     a = found.where("rank = 1").withColumn("range", F.explode(F.array(*[F.col("range") + i for i in (-1, 0, 1)])))
-    b = found.where("rank = 2").withColumnRenamed("position", "other").drop("rank")
+    b = found.where("rank = 2").withColumnRenamed("position", "other").drop("rank", "item_id").distinct()
     return (a.join(b, key).where(F.abs(F.col("position") - F.col("other")).between(1, distance))
             .select("doc_id", "item_id").distinct())

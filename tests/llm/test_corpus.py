@@ -101,7 +101,7 @@ def test_contamination(spark, texts):
     windows = {}
     for item, text in items:
         w = word.findall((text or "").lower())
-        for s in range(max(1, len(w) - 9)) if w and item else ():
+        for s in range(max(1, len(w) - 9)) if w else ():
             windows.setdefault(tuple(w[s:s + 10]), set()).add(item)
     for i, text in enumerate(texts):
         w, hit, names = word.findall((text or "").lower()), set(), set()
@@ -110,7 +110,17 @@ def test_contamination(spark, texts):
                 if tuple(w[s:s + len(phrase)]) == phrase:
                     hit |= set(range(s, s + len(phrase)))
                     names |= of
-        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(names))
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(names - {None}))
+
+
+def test_items_that_share_an_id_or_have_none(spark):
+    docs = table(spark, ["so red green blue it is", "one two three", "one two three four", "grey brown", "red two"])
+    items = [("0", "red green blue"), ("0", "one two three"), (None, "grey brown")]
+    items = spark.createDataFrame(items, "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination(docs, items).collect()}
+    assert got == {0: (3, ["0"]), 1: (3, ["0"]), 2: (3, ["0"]), 3: (2, []), 4: (0, [])}
+    near = near_matches(docs, items, distance=3).collect()
+    assert {(r.doc_id, r.item_id) for r in near} == {(0, "0"), (1, "0"), (2, "0"), (3, None)}
 
 
 def test_near_matches(spark):
