@@ -1,10 +1,10 @@
 """Benchmark decontamination with a distributed positional index.
 
 Every run of ``window`` words of a benchmark item is looked for in the documents. Terms
-are counted over the whole corpus first. For each window, the postings of its two
-rarest terms, moved back by their offsets in the window, are intersected on document
-and start; what both lists share is compared word by word. So the postings of common
-words are never stored or shuffled. Built-in functions only.
+are counted over the whole corpus first. The postings of each window's two rarest terms,
+moved back by their offsets in the window, give the places where it may start; the
+document's own words at that place decide. Postings are made from the texts as they are
+read, and those of common words are never shuffled. Built-in functions only.
 """
 
 from __future__ import annotations
