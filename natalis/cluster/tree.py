@@ -42,12 +42,15 @@ class Node:
 
 
 def fit_tree(df: DataFrame, features: list[str], label: str, model_path: str,
-             min_bucket: int = 7, max_depth: int = 30, max_bins: int = 1024, seed: int = 1):
-    """Grow the MLlib tree on ``features`` to predict ``label`` (1-based ints) and save it."""
+             min_bucket: int = 7, max_depth: int = 30, max_thresholds: int | None = None, seed: int = 1):
+    """Grow the MLlib tree on ``features`` to predict ``label`` (1-based ints) and save it.
+
+    Every threshold between two values of a variable is tried, or about ``max_thresholds`` spread
+    evenly over the rows. ``max_depth`` is the number of splits above a leaf; MLlib allows 30.
+    """
     data = VectorAssembler(inputCols=features, outputCol="_features").transform(
         df.select(*features, (F.col(label) - 1).cast("double").alias("_label")))
-    n = data.count()
-    bins = int(max(2, min(max_bins, n)))
+    bins = max(2, data.count() if max_thresholds is None else max_thresholds + 1)
     model = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", impurity="gini",
                                    minInstancesPerNode=min_bucket, maxDepth=max_depth,
                                    maxBins=bins, seed=seed).fit(data)

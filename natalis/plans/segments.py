@@ -327,7 +327,7 @@ TREE_NAMES = ["share_espontaneo (%)", "share_eletivo (%)", "share_consprenat_men
               "gini", "idhm"]
 
 
-def _tree_frame(spark: SparkSession, base: str):
+def _tree_frame(spark: SparkSession, base: str, max_depth: int, max_thresholds: int | None):
     feats = features_table(spark, base)
     labels = study_kmeans_labels(spark, base)
     rows = feats.join(labels, "cnes").select(
@@ -337,7 +337,7 @@ def _tree_frame(spark: SparkSession, base: str):
         (F.col("share_consprenat_menor_6") * 100).alias("share_consprenat_menor_6_pct"),
         "gini", "idhm").cache()
     path = scratch_path(spark, f"cluster_tree-{P.panel_slug(base)}")
-    TREE.fit_tree(rows, TREE_FEATURES, "cluster", path)
+    TREE.fit_tree(rows, TREE_FEATURES, "cluster", path, max_depth=max_depth, max_thresholds=max_thresholds)
     pruned = scratch_path(spark, f"cluster_tree_pruned-{P.panel_slug(base)}")
     TREE.save_tree(spark, TREE.prune(TREE.read_nodes(spark, path, KMEANS_K)), pruned)
     root = TREE.load_tree(spark, pruned)
@@ -350,16 +350,25 @@ def _tree_frame(spark: SparkSession, base: str):
     return root, leafed, counts, pred
 
 
-def explain_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Tree predicting each facility's k-means cluster from five unscaled variables."""
-    _, leafed, _, pred = _tree_frame(spark, base)
+def explain_clusters(spark: SparkSession, base: str, max_depth: int = 30,
+                     max_thresholds: int | None = None) -> DataFrame:
+    """Tree predicting each facility's k-means cluster from five unscaled variables.
+
+    ``max_depth`` is the number of splits above a leaf, 30 at most. Every threshold of a variable
+    is tried unless ``max_thresholds`` says how many; fewer are faster on large tables.
+    """
+    _, leafed, _, pred = _tree_frame(spark, base, max_depth, max_thresholds)
     return leafed.join(pred, "leaf").select("cnes", "cluster", F.col("leaf").cast("int"),
                                             F.col("predicted").cast("int"))
 
 
-def tree_rules(spark: SparkSession, base: str) -> DataFrame:
-    """Per leaf: conditions, predicted cluster, class shares and share of rows."""
-    root, leafed, counts, pred = _tree_frame(spark, base)
+def tree_rules(spark: SparkSession, base: str, max_depth: int = 30,
+               max_thresholds: int | None = None) -> DataFrame:
+    """Per leaf: conditions, predicted cluster, class shares and share of rows.
+
+    ``max_depth`` and ``max_thresholds`` are those of :func:`explain_clusters`.
+    """
+    root, leafed, counts, pred = _tree_frame(spark, base, max_depth, max_thresholds)
     rules = spark.createDataFrame([(lf.leaf_id, TREE.rule_text(lf, TREE_NAMES)) for lf in TREE.leaves(root)],
                                   "leaf int, rule string")
     total = leafed.count()

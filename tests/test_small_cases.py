@@ -288,3 +288,12 @@ def test_threshold_itself_goes_where_the_learner_sends_it(spark, tmp_path):
                .first()["split"]["leftCategoriesOrThreshold"][0])
     row = spark.createDataFrame([(at,)], "a double")
     assert row.select(tree.leaf_expression(root, ["a"])).first()[0] == 1 and model.depth == 1
+
+
+def test_tree_tries_every_threshold_of_a_long_table(spark, tmp_path):
+    from natalis.cluster import tree
+
+    df = spark.createDataFrame([(float(i), 1 + (i >= 1000) + (i >= 2003)) for i in range(3000)], "a double, label int")
+    tree.fit_tree(df, ["a"], "label", str(tmp_path / "grown"))
+    root = tree.prune(tree.read_nodes(spark, str(tmp_path / "grown"), 3))
+    assert [leaf.counts.tolist() for leaf in tree.leaves(root)] == [[1000, 0, 0], [0, 1003, 0], [0, 0, 997]]
