@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 import sys
+import threading
 import types
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from natalis.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
+IDLE_SECONDS = 2.0
+ROWS_AT_ONCE = 1_000
 
 
 def ascii_lower(c: Column) -> Column:
@@ -41,6 +47,52 @@ def shared_uri(path: str) -> str:
     return re.sub(r"^file:/+", "file:///", path)
 
 
+def _worker_state() -> dict:
+    """What this Python worker process keeps between tasks."""
+    module = sys.modules.setdefault("natalis_worker_cache", types.ModuleType("natalis_worker_cache"))
+    return module.__dict__.setdefault("state", {"held": {}, "waiting": None})
+
+
+@contextmanager
+def memos_in_use() -> Iterator[None]:
+    """Keeps this worker's memos for the tasks that follow soon, and drops them if none comes.
+
+    Workers that wait for work stay alive beside those of the next operator. Without this each of them
+    would hold its memos all the while.
+    """
+    state = _worker_state()
+    state["waiting"] = None
+    try:
+        yield
+    finally:
+        mark = state["waiting"] = object()
+
+        def drop() -> None:
+            if state["waiting"] is mark:
+                state["held"].clear()
+
+        timer = threading.Timer(IDLE_SECONDS, drop)
+        timer.daemon = True
+        timer.start()
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at once, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def with_memos(work: Callable) -> Callable:
+    """``work`` on batches, run as a user of this worker's memos and with few rows at once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with memos_in_use():
+            yield from work(small_batches(batches))
+
+    return run
+
+
 def worker_cache(name: str) -> dict:
     """A dictionary that lives as long as this Python worker process.
 
@@ -48,8 +100,7 @@ def worker_cache(name: str) -> dict:
     later tasks should find again is kept under a module name of its own. Only one name's
     dictionary is held: workers live on from one operator to the next, and so would their memos.
     """
-    module = sys.modules.setdefault("natalis_worker_cache", types.ModuleType("natalis_worker_cache"))
-    held = module.__dict__.setdefault("held", {})
+    held = _worker_state()["held"]
     if name not in held:
         held.clear()
         held[name] = {}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.common import id_and_text, stored, worker_cache
+from natalis.llm.common import id_and_text, stored, worker_cache, with_memos
 from natalis.session import bounded_broadcast
 
 # A pair of similarity s misses all trees with probability (1 - s) ** TREES.
@@ -69,6 +69,7 @@ def _constants() -> np.ndarray:
 def _signatures(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, n, print_a, print_b, mins``: size, fingerprint and minwise values of each set."""
 
+    @with_memos
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _constants()
         for batch in batches:
@@ -179,6 +180,7 @@ def _links(docs: DataFrame, candidates: DataFrame, length: int, threshold: float
                 .agg(F.collect_list(F.struct("id", "text")).alias("m")).select("m.id", "m.text"))
     percent = round(100 * threshold)
 
+    @with_memos
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalis.llm.common import id_and_text
+from natalis.llm.common import id_and_text, with_memos
 from natalis.llm.tokens import encoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -40,6 +40,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
+    @with_memos
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from natalis.llm.decontaminate import contamination
 from natalis.llm.exact_dedup import exact_duplicates, squeezed
+from natalis.llm.merkle import fold, path_digest, prove_rows
 from natalis.llm.near_dedup import near_duplicates
 from natalis.llm.packing import pack_documents
+from natalis.llm.periodic_runs import longest_run, periodic_runs
+from natalis.llm.quality import labelled_sample as quality_sample
+from natalis.llm.quality import score_quality
+from natalis.llm.quality import train as fit_network
 from natalis.llm.records import read_token_records, write_token_records
 from natalis.llm.repeated_text import remove_repeats
 from natalis.llm.secrets import KINDS, find_secrets, fit_markov, labelled_samples
@@ -56,6 +61,7 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 URL_SAMPLE = 4_000
 SECRET_SAMPLE = 2_000
 TOXICITY_SAMPLE = 1_500  # of each kind
+QUALITY_SAMPLE = 1_500  # of each kind
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -116,3 +122,34 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out for evaluation."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, base, "labels").select("doc_id", "quality").where(~held_out)
+    scored = score_quality(docs, fit_network(quality_sample(docs, labels, QUALITY_SAMPLE)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: how many, the longest, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")])), "\n")
+    longest = longest_run("runs")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[longest[c].alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def manifest_report(leaves: DataFrame) -> DataFrame:
+    """Place of each document in the dataset's hash tree, and whether its copy still belongs there.
+
+    ``leaves`` has ``doc_id, lang``, the digest ``leaf`` of each row and the digest ``copy`` of what to check.
+    """
+    proved = prove_rows(leaves).withColumn("folded_root", fold(F.col("copy"), F.col("path")))
+    return proved.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from natalis.llm.common import id_and_text, parallelism, shared_uri
+from natalis.llm.common import id_and_text, parallelism, shared_uri, with_memos
 from natalis.llm.tokens import encoder
 
 HEAD, HEAD_SIZE = "<QI", 12
@@ -86,6 +86,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     """
     folder = shared_uri(folder)
 
+    @with_memos
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem
         from pyspark import TaskContext

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from natalis.llm.common import id_and_text, worker_cache
+from natalis.llm.common import id_and_text, worker_cache, with_memos
 
 SPACE = "\u2581"
 UNKNOWN_PENALTY = 10.0
@@ -83,6 +83,7 @@ class PieceCounter(dict):
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_chars, n_tokens`` of every whole text; null and empty texts have none."""
 
+    @with_memos
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = worker_cache("piece counters")
         if model_file not in cache:

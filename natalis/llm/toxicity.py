@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from natalis.llm.common import worker_cache
+from natalis.llm.common import worker_cache, with_memos
 
 BUCKETS = 1 << 16
 DIMENSIONS = 2
 GRAMS = (3, 4, 5)
 WORD = re.compile(r"\w+")
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 
 
 def subwords(word: str) -> list[int]:
@@ -49,7 +50,7 @@ class Bags:
 
     def __init__(self, texts: list[str]):
         words: dict[str, int] = {}
-        docs, at, share = [], [], []
+        docs, at, share = array("i"), array("i"), array("d")
         for d, text in enumerate(texts):
             counts = Counter(WORD.findall(text.lower()))
             total = sum(counts.values())
@@ -57,16 +58,21 @@ class Bags:
                 docs.append(d)
                 at.append(words.setdefault(w, len(words)))
                 share.append(c / total)
-        grams = [subwords(w) for w in words]
+        grams, size = array("i"), array("i")
+        for w in words:
+            grams.extend(own := subwords(w))
+            size.append(len(own))
         self.texts, self.words = len(texts), len(words)
-        self.docs, self.at, self.share = np.array(docs, np.int64), np.array(at, np.int64), np.array(share)
-        self.size = np.array([len(g) for g in grams], np.int64)
+        self.docs, self.at, self.share = (np.frombuffer(x, x.typecode) for x in (docs, at, share))
+        self.size = np.frombuffer(size, np.int32)
         self.begin = np.cumsum(self.size) - self.size
-        self.gram = np.fromiter((x for g in grams for x in g), np.int64, int(self.size.sum()))
+        self.gram = np.frombuffer(grams, np.int32)
         # The same pairs of word and n-gram once more, by n-gram.
         order = np.argsort(self.gram, kind="stable")
-        self.used, self.used_begin = np.unique(self.gram[order], return_index=True)
-        self.of_used = np.repeat(np.arange(self.words), self.size)[order]
+        times = np.bincount(self.gram, minlength=BUCKETS)
+        self.used = np.flatnonzero(times)
+        self.used_begin = (np.cumsum(times) - times)[self.used]
+        self.of_used = np.repeat(np.arange(self.words, dtype=np.int32), self.size)[order]
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Mean over each text's words of the mean over their n-grams, for a value a bucket."""
@@ -191,6 +197,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, text_col: str = "text", s
     """
     docs = docs.drop(*[c for c in (score_col,) if c != text_col])
 
+    @with_memos
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = _word_scores(model[:-1])
         for batch in batches:
