@@ -106,10 +106,11 @@ def _nodes(sets: DataFrame) -> DataFrame:
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("node").count().where(F.col("count") > NODE_SIZE)
         large = stored(sizes, "large-nodes")  # fewer than a NODE_SIZE-th of the rows
-        leaves.append(rows.join(F.broadcast(large), "node", "left_anti").select("node", "id", "mins"))
+        large = bounded_broadcast(large, MAX_BROADCAST_ROWS)
+        leaves.append(rows.join(large, "node", "left_anti").select("node", "id", "mins"))
         if large.isEmpty():
             return _union(leaves)
-        rows = rows.join(F.broadcast(large), "node")
+        rows = rows.join(large, "node")
         if level < LEVELS:
             at = F.col("tree") * VALUES + 2 * level - 1
             rows = (rows.select("id", "mins", "tree", "node", F.explode(F.array(at, at + 1)).alias("at"))
@@ -247,6 +248,15 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
+def _links_by_id(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the sets of rows that share an id though their texts differ."""
+    prints = F.struct("n", "print_a", "print_b")
+    shared = (signed.where("n > 0 and doc_id is not null").groupBy("doc_id")
+              .agg(F.min(prints).alias("least"), F.max(prints).alias("most")).where("least <> most").select("doc_id"))
+    return (signed.where("n > 0").join(shared, "doc_id", "left_semi").join(sets, ["n", "print_a", "print_b"])
+            .select(F.col("doc_id").alias("a"), F.col("id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``, a row for each row of ``docs``.
@@ -262,7 +272,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8, id
     sets = stored(signed.where("n > 0 and doc_id is not null").groupBy(*prints).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("mins").alias("mins")), "sets")
     candidates = stored(_candidates(_nodes(sets), threshold), "candidates")
-    reached = components(_links(docs, candidates, length, threshold))
+    links = _links(docs, candidates, length, threshold).unionByName(_links_by_id(signed, sets))
+    reached = components(links)
     moved = (sets.join(reached, "id", "left").where("copies > 1 or component is not null")
              .select(*prints, F.coalesce("component", "id").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

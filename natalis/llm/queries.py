@@ -51,7 +51,7 @@ def packed_sequences(spark: SparkSession, base: str, tokenizer: str | None = Non
     """Training sequences of at most 2048 tokens that hold every document's ids once."""
     packed = pack_documents(read_table(spark, base, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "bucket")
 
 
 # URL rules (host, path, verdict); the longest that fits decides.

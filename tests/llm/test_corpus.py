@@ -69,6 +69,14 @@ def test_near_duplicates(spark, texts, length, threshold):
         i: (len(s), reach[i], reach[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_that_share_an_id(spark):
+    """Two texts of one id link the copies of both."""
+    a, b = "one two three four five six seven", "eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (8, "thirteen fourteen")], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == {(3, 3), (5, 3), (7, 3), (8, 8)}
+
+
 def test_repeats(spark, texts):
     data = [(t or "").encode() for t in texts]
     places = {}
