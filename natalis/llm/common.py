@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import sys
 import threading
@@ -70,6 +71,8 @@ def memos_in_use() -> Iterator[None]:
         def drop() -> None:
             if state["waiting"] is mark:
                 state["held"].clear()
+                gc.collect()  # memos refer to what fills them, and that to them
+                pa.default_memory_pool().release_unused()
 
         timer = threading.Timer(IDLE_SECONDS, drop)
         timer.daemon = True

@@ -110,7 +110,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
         leaves.append(rows.join(large, "node", "left_anti").select("node", "id", "mins"))
         if large.isEmpty():
             return _union(leaves)
-        rows = rows.join(large, "node")
+        rows = stored(rows.join(large, "node"), "rows-of-large-nodes")
         if level < LEVELS:
             at = F.col("tree") * VALUES + 2 * level - 1
             rows = (rows.select("id", "mins", "tree", "node", F.explode(F.array(at, at + 1)).alias("at"))

@@ -12,7 +12,7 @@ import re
 from natalis.llm.common import worker_cache
 
 # Entries of the newer half of a worker's memo, about 200 bytes each.
-MEMO_ENTRIES = 450_000
+MEMO_ENTRIES = 350_000
 # Pieces of plain Latin letters, digits and marks, for which the rules that split a
 # text into words are known here; all others go through the tokenizer whole.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
