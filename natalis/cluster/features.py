@@ -16,17 +16,21 @@ COMPLETE_COLUMNS = ["nome_uf", "nome_mun", "cnes", "tipo_cnes", "vinc_sus", "n_c
                     "indice_de_gini_2010_municipio", "idhm_2010_municipio"]
 
 
-def standardize(df: DataFrame, columns: list[str], out: list[str]) -> DataFrame:
+def column_scales(df: DataFrame, columns: list[str]) -> list[tuple[float | None, float | None]]:
+    """Mean and sample standard deviation of each column, from one aggregate."""
+    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+                   *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    return [(stats[f"m{i}"], stats[f"s{i}"]) for i in range(len(columns))]
+
+
+def standardize(df: DataFrame, columns: list[str], out: list[str], scales: list[tuple] | None = None) -> DataFrame:
     """Subtract each column's mean and divide by its sample standard deviation.
 
-    Means and deviations come from one aggregate (two numbers per column reach the
-    driver). A constant column has deviation 0 and gives NULL z-scores.
+    Means and deviations are those of ``df`` (two numbers per column reach the driver) or the given ``scales``.
+    A constant column has deviation 0 and gives NULL z-scores.
     """
-    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     z = {}
-    for i, (c, o) in enumerate(zip(columns, out)):
-        m, s = stats[f"m{i}"], stats[f"s{i}"]
+    for c, o, (m, s) in zip(columns, out, scales or column_scales(df, columns)):
         if m is None or s is None:
             z[o] = F.lit(None).cast("double")
         else:
@@ -34,17 +38,17 @@ def standardize(df: DataFrame, columns: list[str], out: list[str]) -> DataFrame:
     return df.withColumns(z)
 
 
-def one_row_per_facility(panel: DataFrame) -> DataFrame:
-    """Keep, per facility, the row with the smallest municipality code.
+def one_row_per_facility(panel: DataFrame, keys: tuple[str, ...] = ("cnes",)) -> DataFrame:
+    """Keep, per facility (or other ``keys``), the row with the smallest municipality code.
 
     Ties go to the smallest municipal HDI, then the smallest Gini. A partial
     aggregate picks the row, so no facility's rows need one task.
     """
-    cols = [c for c in panel.columns if c != "cnes"]
-    picked = panel.groupBy("cnes").agg(F.min_by(
+    cols = [c for c in panel.columns if c not in keys]
+    picked = panel.groupBy(*keys).agg(F.min_by(
         F.struct(*cols),
         F.struct("cod_mun", "idhm_2010_municipio", "indice_de_gini_2010_municipio")).alias("_p"))
-    return picked.select("cnes", *[F.col(f"_p.{c}").alias(c) for c in cols])
+    return picked.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
 SHARES = {"share_espontaneo": "tipopremat_espontaneo", "share_eletivo": "tipopremat_eletivo",
@@ -73,17 +77,27 @@ REASONS = ["no_eletivo", "no_espontaneo", "no_few_visits", "no_link"]
 FEATURE_ORDER = ["cnes", *specs.RAW_FEATURES, *specs.Z_COLUMNS]
 
 
+def raw_features(rows: DataFrame, keys: tuple[str, ...] = ("cnes",)) -> DataFrame:
+    """The six features of kept panel rows before they are standardised."""
+    return rows.select(*keys, F.col("n_cnes").cast("double").alias("n_cnes"), "share_espontaneo",
+                       "share_eletivo", "share_consprenat_menor_6",
+                       F.col("indice_de_gini_2010_municipio").alias("gini"),
+                       F.col("idhm_2010_municipio").alias("idhm"))
+
+
+def features_by_year(panel: DataFrame) -> DataFrame:
+    """Raw features of every facility and year, chosen as :func:`facility_features` does for one year."""
+    keys = ("cnes", "ano")
+    return raw_features(complete_cases(with_shares(one_row_per_facility(panel, keys)), COMPLETE_COLUMNS), keys)
+
+
 def facility_features(panel: DataFrame, year: int = specs.STUDY_YEAR, absent: str = "zero") -> DataFrame:
     """Six raw and standardised features per facility: the clustering input.
 
     In order: keep the year, one row per facility, shares, complete cases, then
     standardise over the kept rows. ``absent`` is that of :func:`facility_rows`.
     """
-    rows = facility_rows(panel, year, absent).select(
-        "cnes", F.col("n_cnes").cast("double").alias("n_cnes"), "share_espontaneo",
-        "share_eletivo", "share_consprenat_menor_6",
-        F.col("indice_de_gini_2010_municipio").alias("gini"),
-        F.col("idhm_2010_municipio").alias("idhm"))
+    rows = raw_features(facility_rows(panel, year, absent))
     return standardize(rows, specs.RAW_FEATURES, specs.Z_COLUMNS).select(*FEATURE_ORDER)
 
 

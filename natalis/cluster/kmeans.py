@@ -62,7 +62,8 @@ SEED_SCHEMA = T.StructType([
 STEP_SCHEMA = T.StructType([
     T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
     T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
-    T.StructField("cost", T.DoubleType()), T.StructField("changed", T.LongType())])
+    T.StructField("cost", T.DoubleType()), T.StructField("changed", T.LongType()),
+    T.StructField("far", T.DoubleType()), T.StructField("far_x", T.ArrayType(T.DoubleType()))])
 
 
 @dataclass
@@ -73,7 +74,13 @@ class KMeansResult:
     wss: dict[int, float]
 
 
-def _seed_pass(pts: DataFrame, models: dict[int, list[np.ndarray]], seed: int, step: int) -> dict:
+def _draws(pdf: pd.DataFrame) -> np.ndarray | None:
+    """How often each point was drawn (row) in each resample (column), if the points carry it."""
+    return np.vstack(pdf["draws"].to_numpy()) if "draws" in pdf else None
+
+
+def _seed_pass(pts: DataFrame, models: dict[int, list[np.ndarray]], sample_of: dict[int, int], seed: int,
+               step: int) -> dict:
     """Draw one new centre per model, with probability proportional to D^2."""
     snapshot = {m: np.array(c) for m, c in models.items()}
 
@@ -81,11 +88,13 @@ def _seed_pass(pts: DataFrame, models: dict[int, list[np.ndarray]], seed: int, s
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            x = _matrix(pdf)
+            x, draws = _matrix(pdf), _draws(pdf)
             h = pdf["h"].to_numpy().astype(np.int64).view(np.uint64)
             rows = []
             for m, c in snapshot.items():
                 w = np.ones(len(x)) if len(c) == 0 else _sqdist(x, c).min(axis=1)
+                if draws is not None:
+                    w = w * draws[:, sample_of[m]]
                 u = uniform_from_hash(h, seed * 1_000_003 + m * 7919 + step)
                 with np.errstate(divide="ignore"):
                     key = np.where(w > 0, np.log(u) / w, -np.inf)
@@ -94,18 +103,13 @@ def _seed_pass(pts: DataFrame, models: dict[int, list[np.ndarray]], seed: int, s
                     rows.append((m, float(key[i]), pdf["id"].iloc[i], x[i].tolist()))
             yield pd.DataFrame(rows, columns=["model", "key", "id", "x"])
 
-    # One candidate per model and partition: model-sized, merged on the driver.
-    best: dict[int, tuple] = {}
-    for r in pts.mapInPandas(f, SEED_SCHEMA).collect():
-        cand = (r["key"], r["id"])
-        if r["model"] not in best or cand > best[r["model"]][0]:
-            best[r["model"]] = (cand, np.array(r["x"]))
-    return {m: v[1] for m, v in best.items()}
+    best = pts.mapInPandas(f, SEED_SCHEMA).groupBy("model").agg(F.max(F.struct("key", "id", "x")).alias("best"))
+    return {r["model"]: np.array(r["best"]["x"]) for r in best.collect()}  # one row a model
 
 
-def _lloyd_pass(pts: DataFrame, centers: dict[int, np.ndarray],
-                previous: dict[int, np.ndarray]) -> dict:
-    """Sums, counts and cost per model and cluster; count of changed assignments."""
+def _lloyd_pass(pts: DataFrame, centers: dict[int, np.ndarray], previous: dict[int, np.ndarray],
+                sample_of: dict[int, int]) -> dict:
+    """Sums, counts and cost per model and cluster, changed assignments, and the point farthest from its centre."""
     cur = dict(centers)
     prev = dict(previous)
 
@@ -113,94 +117,89 @@ def _lloyd_pass(pts: DataFrame, centers: dict[int, np.ndarray],
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            x = _matrix(pdf)
+            x, draws = _matrix(pdf), _draws(pdf)
             rows = []
             for m, c in cur.items():
+                w = np.ones(len(x), np.int64) if draws is None else draws[:, sample_of[m]].astype(np.int64)
                 d = _sqdist(x, c)
                 a = d.argmin(axis=1)
                 best = d[np.arange(len(x)), a]
                 changed = 0
                 if m in prev:
-                    changed = int((_sqdist(x, prev[m]).argmin(axis=1) != a).sum())
+                    changed = int(((_sqdist(x, prev[m]).argmin(axis=1) != a) & (w > 0)).sum())
+                far = int(np.argmax(np.where(w > 0, best, -1.0)))
+                own = (a[:, None] == np.arange(len(c))) * w[:, None]  # (point, cluster)
+                n, s, cost = own.sum(axis=0), own.T @ x, own.T @ best
                 for j in range(len(c)):
-                    sel = a == j
-                    nj = int(sel.sum())
-                    s = x[sel].sum(axis=0) if nj else np.zeros(x.shape[1])
-                    rows.append((m, j, nj, s.tolist(), float(best[sel].sum()),
-                                 changed if j == 0 else 0))
-            yield pd.DataFrame(rows, columns=["model", "cluster", "n", "s", "cost", "changed"])
-
-    # Partial sums per partition, model and cluster: model-sized, merged on the driver.
-    agg = pts.mapInPandas(f, STEP_SCHEMA).collect()
+                    rows.append((m, j, int(n[j]), s[j].tolist(), float(cost[j]), changed if j == 0 else 0,
+                                 float(best[far]) if j == 0 and w[far] > 0 else None, x[far].tolist()))
+            yield pd.DataFrame(rows, columns=STEP_SCHEMA.names)
+
+    width = len(next(iter(cur.values()))[0])
+    sums = pts.mapInPandas(f, STEP_SCHEMA).groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), F.array(*[F.sum(F.get("s", F.lit(i))) for i in range(width)]).alias("s"),
+        F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
+        F.max(F.when(F.col("far").isNotNull(), F.struct("far", "far_x"))).alias("far"))
     out: dict[int, dict] = {}
-    for r in agg:
-        e = out.setdefault(r["model"], {"n": {}, "s": {}, "cost": 0.0, "changed": 0})
-        j = r["cluster"]
-        e["n"][j] = e["n"].get(j, 0) + r["n"]
-        e["s"][j] = e["s"].get(j, 0.0) + np.array(r["s"])
+    for r in sums.collect():  # one row a model and cluster
+        e = out.setdefault(r["model"], {"n": {}, "s": {}, "cost": 0.0, "changed": 0, "far": None})
+        e["n"][r["cluster"]], e["s"][r["cluster"]] = r["n"], np.array(r["s"])
         e["cost"] += r["cost"]
         e["changed"] += r["changed"]
+        e["far"] = e["far"] or r["far"]
     return out
 
 
-def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], restarts: int = 25,
-             seed: int = 777) -> KMeansResult:
-    """Lloyd k-means from k-means++ seeds, ``restarts`` starts per k, best WSS kept.
+def fit_models(pts: DataFrame, k_of: dict[int, int], seed: int,
+               sample_of: dict[int, int] | None = None) -> dict[int, tuple[np.ndarray, float]]:
+    """Centres and cost of every model ``m`` with ``k_of[m]`` clusters, all advanced in shared passes.
 
-    Stops a model when a step leaves every assignment unchanged, so each facility
-    ends at its nearest final centre and the centres are the means of their members.
+    ``pts`` comes from :func:`prepare_points`. With ``sample_of`` each model sees the points as often as they were drawn in
+    its resample, by the column ``draws``. A model whose points have fewer than k different places is left out. Stops a
+    model when a step leaves every assignment unchanged, so each point ends at its nearest final centre and the
+    centres are the means of their members. A cluster that loses its points starts anew at the point farthest from its centre.
     """
-    pts = prepare_points(points, id_col, cols).cache()
-    spec = {}
-    mid = 0
-    for k in ks:
-        for r in range(restarts):
-            spec[mid] = (k, r)
-            mid += 1
-    seeds: dict[int, list[np.ndarray]] = {m: [] for m in spec}
-    for step in range(max(ks)):
-        need = {m: seeds[m] for m, (k, _) in spec.items() if len(seeds[m]) < k}
+    sample_of = sample_of or {}
+    seeds: dict[int, list[np.ndarray]] = {m: [] for m in k_of}
+    for step in range(max(k_of.values())):
+        need = {m: seeds[m] for m, k in k_of.items() if step == len(seeds[m]) < k}
         if not need:
             break
-        got = _seed_pass(pts, need, seed, step)
-        for m, c in got.items():
+        for m, c in _seed_pass(pts, need, sample_of, seed, step).items():
             seeds[m].append(c)
-    centers = {m: np.array(c) for m, c in seeds.items() if len(c) == spec[m][0]}
-    missing = sorted({spec[m][0] for m in spec if m not in centers})
-    if missing:
-        pts.unpersist()
-        raise ValueError(f"fewer distinct points than clusters for k = {missing}")
+    active = {m: np.array(c) for m, c in seeds.items() if len(c) == k_of[m]}
     previous: dict[int, np.ndarray] = {}
     final: dict[int, tuple[np.ndarray, float]] = {}
-    active = dict(centers)
     while active:  # a step that changes an assignment lowers its model's cost, so this ends
-        res = _lloyd_pass(pts, active, {m: previous[m] for m in active if m in previous})
+        res = _lloyd_pass(pts, active, {m: previous[m] for m in active if m in previous}, sample_of)
         nxt = {}
         for m, c in active.items():
             e = res[m]
-            if m in previous and e["changed"] == 0:
+            empty = [j for j in range(len(c)) if not e["n"].get(j)]
+            if m in previous and e["changed"] == 0 and not empty:
                 final[m] = (c, e["cost"])
                 continue
-            newc = c.copy()
-            empty = False
-            for j in range(len(c)):
-                if e["n"].get(j, 0) > 0:
-                    newc[j] = e["s"][j] / e["n"][j]
-                else:
-                    empty = True
+            newc = np.array([e["s"][j] / e["n"][j] if e["n"].get(j) else c[j] for j in range(len(c))])
             if empty:
-                continue  # a start that lost a cluster is dropped
+                newc[empty[0]] = e["far"]["far_x"]
             previous[m] = c
             nxt[m] = newc
         active = nxt
-    best_c: dict[int, np.ndarray] = {}
-    best_w: dict[int, float] = {}
-    for m, (c, cost) in final.items():
-        k = spec[m][0]
-        if k not in best_w or cost < best_w[k]:
-            best_w[k], best_c[k] = cost, c
+    return final
+
+
+def fit_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int], restarts: int = 25,
+             seed: int = 777) -> KMeansResult:
+    """Lloyd k-means from k-means++ seeds, ``restarts`` starts per k, best WSS kept."""
+    pts = prepare_points(points, id_col, cols).cache()
+    k_of = {i * restarts + r: k for i, k in enumerate(ks) for r in range(restarts)}
+    final = fit_models(pts, k_of, seed)
     pts.unpersist()
-    return KMeansResult(best_c, best_w)
+    best = {k: min((final[m] for m in final if k_of[m] == k), key=lambda f: f[1], default=None) for k in ks}
+    missing = [k for k in ks if best[k] is None]
+    if missing:
+        raise ValueError(f"fewer distinct points than clusters for k = {missing}")
+    return KMeansResult({k: b[0] for k, b in best.items()}, {k: b[1] for k, b in best.items()})
 
 
 def assign(points: DataFrame, id_col: str, cols: list[str], centers: np.ndarray,

@@ -114,3 +114,26 @@ def attach_boundaries(df: DataFrame, boundaries: DataFrame, code: str = "cod_mun
     """
     bnd = boundaries.select("code_muni", "geom", F.substring("code_muni", 1, 6).alias(code))
     return bnd.join(df, code, "left")
+
+
+def suggest_matches(dim: DataFrame, socio: DataFrame) -> DataFrame:
+    """The most similar unused socioeconomic row for each municipality that :func:`link_socioeconomic` can't match.
+
+    Candidates lie in the same state, by normalised name, and match no municipality themselves. ``distance`` is the number of
+    characters to insert, delete or replace between the normalised names. Equal distances go to the smallest normalised name,
+    then the smallest name as given. A municipality without a name, or in a state without candidates, gets NULLs. The best
+    candidate so far is all that is kept while names are compared, so pairs are neither stored nor shuffled.
+    """
+    keys = ["_k_mun", "_k_uf"]
+    left = dim.select("cod_mun", "nome_mun", "nome_uf", normalize_name(F.col("nome_mun")).alias("_k_mun"),
+                      normalize_name(F.col("nome_uf")).alias("_k_uf"))
+    right = socio.select("municipio", normalize_name(F.col("municipio")).alias("_k_mun"),
+                         normalize_name(F.col("estado")).alias("_k_uf")).distinct()
+    unused = right.join(bounded_broadcast(left.select(*keys).distinct(), MAX_DIMENSION_ROWS), keys, "left_anti")
+    unused = unused.select("municipio", F.col("_k_mun").alias("_name"), "_k_uf")
+    open_ = left.join(bounded_broadcast(right.select(*keys).distinct(), MAX_DIMENSION_ROWS), keys, "left_anti")
+    pairs = open_.join(bounded_broadcast(unused, MAX_DIMENSION_ROWS), "_k_uf", "left")
+    distance = F.levenshtein("_k_mun", "_name")
+    best = F.min(F.when(distance.isNotNull(), F.struct(distance.alias("distance"), "_name", "municipio")))
+    return pairs.groupBy("cod_mun", "nome_mun", "nome_uf").agg(best.alias("_best")).select(
+        "cod_mun", "nome_mun", "nome_uf", "_best.municipio", "_best.distance")

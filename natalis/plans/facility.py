@@ -16,7 +16,7 @@ from natalis import specs
 from natalis.functions.text import canonical_id, composite_key, trim_ws
 from natalis.operators import link
 from natalis.operators.reshape import category_counts, unpivot_counts
-from natalis.session import bounded_broadcast, scratch_path
+from natalis.session import bounded_broadcast, persist_table, scratch_path
 from natalis.sources import births as B
 from natalis.sources import registry as R
 from natalis.sources.directory import municipality_dimension as _dimension
@@ -196,6 +196,12 @@ def link_socioeconomic(spark: SparkSession, base: str) -> DataFrame:
                                    read_table(spark, base, "socioeconomic"))
 
 
+def suggest_municipality_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Repair list: the most similar unused socioeconomic row of each unmatched municipality, also written as a table."""
+    found = link.suggest_matches(dimension(spark, base), read_table(spark, base, "socioeconomic"))
+    return persist_table(found, scratch_path(spark, f"suggested_matches-{panel_slug(base)}"))
+
+
 def municipality_geo_class(spark: SparkSession, base: str) -> DataFrame:
     """Rural, intermediate or urban class of each municipality."""
     return link.municipality_geo_class(link_socioeconomic(spark, base),
