@@ -1,103 +1,55 @@
-"""Density clustering (DBSCAN) with exact radius search over block pairs.
+"""Density clustering (DBSCAN), exact, on a grid of cells.
 
-Pass 1 counts each point's neighbours within ``eps`` (itself included). Pass 2 emits,
-per block pair, a spanning forest of the core-to-core edges (at most one edge per
-point, found by a local union-find) and, for every non-core point, its smallest
-core neighbour. Connected components of the core graph come from label propagation
-with pointer jumping over DataFrame joins, checkpointed each round.
+A cell's diagonal is ``eps`` long, so points of one cell are neighbours without measuring, and its core
+points form one cluster. Distances are measured only between points of cells that lie close enough, and
+clusters are the connected components of the cells that hold core points. All of it is joins and
+aggregates; no group of points is gathered anywhere.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from natalis.cluster import pairs
 from natalis.operators import ranks as RK
+from natalis.session import persist_table, scratch_path
 
+JOIN_AXES = 3  # close cells are found by their place on so many axes
 
-def _axis(points: DataFrame, cols: list[str]) -> np.ndarray:
-    """Direction of largest spread (first principal axis), for range blocks."""
-    from natalis.cluster.projection import principal_axes
-    _, vals, vecs = principal_axes(points, cols)
-    axis = vecs[:, 0]
-    if not np.all(np.isfinite(axis)):
-        axis = np.ones(len(cols)) / np.sqrt(len(cols))
-    return axis / np.linalg.norm(axis)
-
-
-def neighbour_counts(points: DataFrame, id_col: str, cols: list[str], eps: float,
-                     block_rows: int = pairs.DEFAULT_BLOCK_ROWS, axis=None) -> DataFrame:
-    """Points within ``eps`` of each point, counting itself: ``(id, n_neighbours)``.
-
-    Blocks are ranges along ``axis``; block pairs farther apart than ``eps`` along it
-    are skipped, which is exact.
-    """
-    axis = _axis(points, cols) if axis is None else axis
-    blocks, nb = pairs.make_sorted_blocks(points, id_col, cols, axis, block_rows=block_rows)
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("c", T.LongType())])
-
-    def fn(same, a, b):
-        d = pairs.distances(a["x"], b["x"])
-        return pd.DataFrame({"id": a["ids"], "c": (d <= eps).sum(axis=1).astype(np.int64)})
 
-    return (pairs.map_pairs(pairs.radius_pair_table(blocks, nb, eps), len(cols), fn, schema)
-            .groupBy("id").agg(F.sum("c").alias("n_neighbours")))
+def grid_points(points: DataFrame, id_col: str, cols: list[str], eps: float) -> DataFrame:
+    """``id, x, cell``: each point with its cell's place on every axis."""
+    side = eps / math.sqrt(len(cols))
+    x = [F.col(c).cast("double") for c in cols]
+    return points.select(F.col(id_col).cast("string").alias("id"), F.array(*x).alias("x"),
+                         F.array(*[F.floor(c / side) for c in x]).alias("cell"))
 
 
-def _find(parent: dict, x):
-    while parent[x] != x:
-        parent[x] = parent[parent[x]]
-        x = parent[x]
-    return x
+def _distance(a: str, b: str, width: int, apart=lambda d: d) -> Column:
+    """Euclidean distance of two arrays; ``apart`` turns the difference on an axis into what counts."""
+    parts = [F.pow(apart(F.get(a, F.lit(i)) - F.get(b, F.lit(i))), F.lit(2)) for i in range(width)]
+    return F.sqrt(sum(parts[1:], parts[0]))
 
 
-def core_links(points: DataFrame, id_col: str, cols: list[str], eps: float,
-               block_rows: int = pairs.DEFAULT_BLOCK_ROWS, axis=None) -> tuple[DataFrame, DataFrame]:
-    """Core-core spanning-forest edges and the smallest core neighbour of non-core points.
+def close_cells(cells: DataFrame, width: int) -> DataFrame:
+    """Pairs ``cell, other`` of different cells that can hold neighbours, each in both orders.
 
-    ``points`` must carry a boolean ``is_core``. Returns ``(edges(src, dst),
-    border(id, core))``.
+    ``cells`` has each cell once. Cells meet by where they lie on the axes of greatest range, in strips as broad as
+    neighbours can be apart, and then by their least distance.
     """
-    axis = _axis(points, cols) if axis is None else axis
-    blocks, nb = pairs.make_sorted_blocks(points, id_col, cols, axis, ["is_core"], block_rows)
-    schema = T.StructType([T.StructField("kind", T.StringType()), T.StructField("u", T.StringType()),
-                           T.StructField("v", T.StringType())])
-
-    def fn(same, a, b):
-        d = pairs.distances(a["x"], b["x"])
-        near = d <= eps
-        ca = a["is_core"].astype(bool)
-        cb = b["is_core"].astype(bool)
-        rows = []
-        # Spanning forest of core-core edges inside this block pair.
-        ii, jj = np.nonzero(near & ca[:, None] & cb[None, :])
-        parent: dict = {}
-        for i, j in zip(ii, jj):
-            u, v = a["ids"][i], b["ids"][j]
-            if u == v:
-                continue
-            parent.setdefault(u, u)
-            parent.setdefault(v, v)
-            ru, rv = _find(parent, u), _find(parent, v)
-            if ru != rv:
-                parent[ru] = rv
-                rows.append(("edge", u, v))
-        # Smallest core neighbour of each non-core point of block a.
-        cand = near & (~ca)[:, None] & cb[None, :]
-        for i in np.nonzero(cand.any(axis=1))[0]:
-            rows.append(("border", a["ids"][i], min(b["ids"][cand[i]])))
-        return pd.DataFrame(rows, columns=["kind", "u", "v"]) if rows else None
-
-    out = pairs.map_pairs(pairs.radius_pair_table(blocks, nb, eps, ["is_core"]), len(cols), fn, schema,
-                          ["is_core"]).cache()
-    edges = out.where(F.col("kind") == "edge").select(F.col("u").alias("src"), F.col("v").alias("dst"))
-    border = (out.where(F.col("kind") == "border").groupBy(F.col("u").alias("id"))
-              .agg(F.min("v").alias("core")))
-    return edges, border
+    reach = math.isqrt(width) + 1
+    ranges = cells.agg(*[(F.max(F.get("cell", F.lit(i))) - F.min(F.get("cell", F.lit(i)))).alias(str(i)) for i in range(width)]).first()
+    axes = sorted(range(width), key=lambda i: -(ranges[str(i)] or 0))[:JOIN_AXES]
+    strip = lambda i: F.floor(F.get("cell", F.lit(i)) / reach)
+    around = cells.select(F.col("cell"), *[strip(i).alias(f"s{i}") for i in axes])
+    for i in axes:
+        around = around.withColumn(f"s{i}", F.explode(F.array(*[F.col(f"s{i}") + d for d in (-1, 0, 1)])))
+    others = cells.select(F.col("cell").alias("other"), *[strip(i).alias(f"s{i}") for i in axes])
+    gap = lambda d: F.greatest(F.abs(d) - 1, F.lit(0))
+    return (around.join(others, [f"s{i}" for i in axes]).where(F.col("cell") != F.col("other"))
+            .where(_distance("cell", "other", width, gap) <= math.sqrt(width) * (1 + 1e-9)).select("cell", "other"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -110,6 +62,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     und = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.checkpoint()
     lab = vertices.select("id", F.col("id").alias("comp")).checkpoint()
+    if und.isEmpty():
+        return lab
     while True:
         nbr = (und.join(lab.withColumnRenamed("id", "dst"), "dst")
                .groupBy(F.col("src").alias("id")).agg(F.min("comp").alias("nmin")))
@@ -126,29 +80,44 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             return lab
 
 
-def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float = 1.18, min_pts: int = 4,
-           block_rows: int = pairs.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def dbscan(points: DataFrame, id_col: str, cols: list[str], eps: float = 1.18, min_pts: int = 4) -> DataFrame:
     """DBSCAN labels: ``(id, n_neighbours, is_core, cluster)``; noise is cluster 0.
 
-    Clusters are numbered 1, 2, ... in order of the smallest id among their core
-    points; a border point joins the cluster of its smallest core neighbour.
+    ``n_neighbours`` counts the points within ``eps``, the point itself included. Clusters are numbered 1, 2, ... in order of
+    the smallest id among their core points; a border point joins the cluster of its smallest core neighbour.
     """
-    axis = _axis(points, cols)
-    counts = neighbour_counts(points, id_col, cols, eps, block_rows, axis)
-    p = (points.join(counts.withColumnRenamed("id", id_col), id_col)
-         .withColumn("is_core", F.col("n_neighbours") >= min_pts)).cache()
-    edges, border = core_links(p, id_col, cols, eps, block_rows, axis)
-    cores = p.where("is_core").select(F.col(id_col).cast("string").alias("id"))
-    comp = connected_components(cores, edges)
-    first = comp.groupBy("comp").agg(F.min("id").alias("_first"))
-    # First ids are distinct, so their rank numbers the clusters 1, 2, ... without
-    # sorting every cluster in one task.
-    numbered = RK.global_rank(first, "_first", "comp").select(
+    spark, width = points.sparkSession, len(cols)
+    table = lambda df, name: persist_table(df, scratch_path(spark, name))
+    grid = table(grid_points(points, id_col, cols, eps), "grid-points")
+    sizes = grid.groupBy("cell").agg(F.count("*").alias("n"))
+    close = table(close_cells(sizes.select("cell"), width), "close-cells")
+
+    def neighbours(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs of ``left`` and ``right`` points within ``eps`` that lie in different cells."""
+        right = right.select(F.col("id").alias("other_id"), F.col("x").alias("other_x"), F.col("cell").alias("other"))
+        return left.join(close, "cell").join(right, "other").where(_distance("x", "other_x", width) <= eps)
+
+    beyond = neighbours(grid, grid).groupBy("id").agg(F.count("*").alias("beyond"))
+    counted = grid.join(sizes, "cell").join(beyond, "id", "left").select(
+        "id", "x", "cell", (F.col("n") + F.coalesce("beyond", F.lit(0))).alias("n_neighbours"))
+    counted = table(counted.withColumn("is_core", F.col("n_neighbours") >= min_pts), "counted-points")
+    cores, others = counted.where("is_core"), counted.where("not is_core")
+
+    # A cell with core points goes by the smallest of their ids, and so does a component of cells.
+    core_cells = table(cores.groupBy("cell").agg(F.min("id").alias("first")), "core-cells")
+    name = lambda cell, first: core_cells.select(F.col("cell").alias(cell), F.col("first").alias(first))
+    edges = (neighbours(cores, cores).select("cell", "other").distinct()
+             .join(name("cell", "src"), "cell").join(name("other", "dst"), "other").where("src < dst").select("src", "dst"))
+    comp = connected_components(core_cells.select(F.col("first").alias("id")), edges)
+    # First ids are distinct, so their rank numbers the clusters without sorting all of them in one task.
+    numbered = RK.global_rank(comp.select("comp").distinct().withColumn("_first", F.col("comp")), "_first", "comp").select(
         "comp", F.col("rank").cast("int").alias("cluster"))
-    core_lab = comp.join(numbered, "comp").select("id", "cluster")
-    border_lab = (border.join(core_lab.withColumnRenamed("id", "core"), "core")
-                  .select("id", "cluster"))
-    labels = core_lab.unionByName(border_lab)
-    out = p.select(F.col(id_col).cast("string").alias("id"), "n_neighbours", "is_core").join(labels, "id", "left")
-    return out.select(F.col("id").alias(id_col), "n_neighbours", "is_core",
-                      F.coalesce(F.col("cluster"), F.lit(0)).cast("int").alias("cluster"))
+    of_cell = (core_cells.join(comp.withColumnRenamed("id", "first"), "first").join(numbered, "comp")
+               .select("cell", "first", "cluster"))
+
+    near = neighbours(others, cores).select("id", F.col("other_id").alias("core"), F.col("other").alias("cell"))
+    near = near.unionByName(others.join(name("cell", "core"), "cell").select("id", "core", "cell"))
+    border = near.groupBy("id").agg(F.min_by("cell", "core").alias("cell"))
+    labels = cores.select("id", "cell").unionByName(border).join(of_cell, "cell").select("id", "cluster")
+    return counted.join(labels, "id", "left").select(
+        F.col("id").alias(id_col), "n_neighbours", "is_core", F.coalesce("cluster", F.lit(0)).alias("cluster"))

@@ -50,58 +50,6 @@ def make_blocks(points: DataFrame, id_col: str, cols: list[str], extras: list[st
     return blocks, nb
 
 
-def make_sorted_blocks(points: DataFrame, id_col: str, cols: list[str], axis, extras: list[str] = (),
-                       block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, int]:
-    """Blocks that are ranges of the projection ``p = x . axis`` (``axis`` of unit length).
-
-    Because ``|p(x) - p(y)| <= |x - y|``, two blocks whose ranges of p lie more than
-    r apart hold no pair within distance r, so radius searches may skip them
-    exactly. Block edges come from approximate quantiles of p with a small hashed
-    jitter, so repeated values still spread over blocks; the pruning uses each
-    block's true minimum and maximum of p.
-    """
-    n = points.count()
-    nb = block_count(n, block_rows)
-    proj = sum(F.col(c).cast("double") * F.lit(float(a)) for c, a in zip(cols, axis))
-    jitter = (F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) / F.lit(float(1 << 20))) * F.lit(1e-9)
-    keyed = points.withColumn("_p", proj).withColumn("_q", F.col("_p") + jitter)
-    edges = keyed.approxQuantile("_q", [i / nb for i in range(1, nb)], 1.0 / (4 * nb)) if nb > 1 else []
-    block = F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < F.col("_q"))) \
-        if edges else F.lit(0)
-    rows = keyed.select(
-        block.cast("int").alias("block"), "_p",
-        F.struct(F.col(id_col).cast("string").alias("id"),
-                 F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
-                 *[F.col(e).alias(e) for e in extras]).alias("p"))
-    grouped = rows.groupBy("block").agg(F.collect_list("p").alias("pts"),
-                                        F.min("_p").alias("p_min"), F.max("_p").alias("p_max"))
-    blocks = grouped.select(
-        "block", "p_min", "p_max",
-        F.transform("pts", lambda p: p["id"]).alias("ids"),
-        F.flatten(F.transform("pts", lambda p: p["x"])).alias("x"),
-        *[F.transform("pts", _field(e)).alias(e) for e in extras])
-    return blocks, nb
-
-
-def radius_pair_table(blocks: DataFrame, nb: int, radius: float, extras: list[str] = ()) -> DataFrame:
-    """Block pairs that can hold a pair within ``radius`` (by their projection ranges)."""
-    spark = blocks.sparkSession
-    pairs = spark.range(nb).select(
-        F.col("id").cast("int").alias("bi"),
-        F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("bj"))
-    ranges = blocks.select("block", "p_min", "p_max")
-    ra = ranges.select(F.col("block").alias("bi"), F.col("p_min").alias("a_min"), F.col("p_max").alias("a_max"))
-    rb = ranges.select(F.col("block").alias("bj"), F.col("p_min").alias("b_min"), F.col("p_max").alias("b_max"))
-    near = (pairs.join(ra, "bi").join(rb, "bj")
-            .where((F.col("b_min") - F.col("a_max") <= radius) & (F.col("a_min") - F.col("b_max") <= radius))
-            .select("bi", "bj"))
-    cols = ["ids", "x", *extras]
-    left = blocks.select(F.col("block").alias("bi"), *[F.col(c).alias(f"a_{c}") for c in cols])
-    right = blocks.select(F.col("block").alias("bj"), *[F.col(c).alias(f"b_{c}") for c in cols])
-    parts = max(1, min(nb * nb, spark.sparkContext.defaultParallelism * 2))
-    return near.join(left, "bi").join(right, "bj").repartition(parts, "bi", "bj")
-
-
 def _field(name: str):
     """One-argument lambda extracting a struct field, for ``transform``."""
     return lambda p: p[name]

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from natalis.session import persist_table, scratch_path
+
 RANGE_VALUES = 100_000  # distinct values of a group that one task ranks, about
 
 
@@ -35,6 +37,11 @@ def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def stored_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """:func:`value_counts` written once, as every later step starts from them."""
+    return persist_table(value_counts(df, groups, value), scratch_path(df.sparkSession, "value-counts"))
+
+
 def cumulative_counts(counts: DataFrame, groups: list[str], value: str,
                       range_values: int = RANGE_VALUES) -> DataFrame:
     """Add ``before`` (rows of the group with a smaller value) and ``n`` (group size).
@@ -70,38 +77,48 @@ def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
     one row per group with ``n`` and one column per probability.
     """
     names = names or [f"q{int(round(p * 100))}" for p in probs]
-    return quantiles_of_counts(value_counts(df, groups, value).cache(), groups, value, probs,
-                               names, range_values)
+    return quantiles_of_counts(stored_counts(df, groups, value), groups, value, probs, names, range_values)
 
 
 def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
                         names: list[str], range_values: int = RANGE_VALUES) -> DataFrame:
-    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows."""
-    cum = cumulative_counts(counts, groups, value, range_values).cache()
-    sizes = cum.groupBy(*groups).agg(F.max("n").alias("n"))
-    # 1-based ranks of the two order statistics around each position.
-    targets = []
-    for p in probs:
-        h = (F.col("n") - 1) * F.lit(p)
-        lo = F.floor(h).cast("bigint") + 1
-        targets += [lo, F.least(lo + 1, F.col("n"))]
-    sizes = sizes.withColumn("_t", F.array(*targets))
-    # Each target rank falls in exactly one distinct-value row.
-    j2 = join_on_groups(cum.select(*groups, value, "cnt", "before"),
-                        sizes.select(*groups, "_t"), groups)
-    hit = j2.select(*groups, value, "before", "cnt",
-                    F.posexplode("_t").alias("_k", "_r")).where(
-        (F.col("_r") > F.col("before")) & (F.col("_r") <= F.col("before") + F.col("cnt")))
-    picked = hit.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_k") == k, F.col(value))).alias(f"_v{k}")
-          for k in range(2 * len(probs))])
-    out = join_on_groups(sizes.drop("_t"), picked, groups)
+    """:func:`quantiles` from distinct ``(groups, value, cnt)`` rows.
+
+    A task gets the values of one range, sorted; those ranges whose place in the group holds a wanted order statistic
+    pick it. The number of ranges follows the number of distinct values in the largest group, and one range needs no bounds.
+    """
+    widest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    ranges = 1 + widest // range_values
+    place = F.lit(0)
+    if ranges > 1:
+        cuts = counts.groupBy(*groups).agg(
+            F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10000).alias("_bounds"))
+        counts = join_on_groups(counts, cuts, groups)
+        place = F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), "cnt")))
+    parts = counts.withColumn("_rg", place).groupBy(*groups, "_rg").agg(pairs.alias("_vals"), F.sum("cnt").alias("_m"))
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns({"n": F.sum("_m").over(group), "_before": F.coalesce(F.sum("_m").over(before), F.lit(0))})
+
+    def at_rank(rank) -> F.Column:
+        """The value at a 1-based rank of the group, if it lies in this range."""
+        start = F.struct((rank - F.col("_before")).alias("left"), F.lit(None).cast(counts.schema[value].dataType).alias("v"))
+        step = lambda acc, x: F.when(acc["left"] <= 0, acc).otherwise(
+            F.struct((acc["left"] - x["cnt"]).alias("left"), x["v"].alias("v")))
+        here = (rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_m"))
+        return F.when(here, F.aggregate("_vals", start, step)["v"])
+
+    picked = []
+    for i, p in enumerate(probs):  # the two order statistics around each position
+        low = F.floor((F.col("n") - 1) * F.lit(p)).cast("bigint") + 1
+        picked += [F.max(at_rank(low)).alias(f"_lo{i}"), F.max(at_rank(F.least(low + 1, F.col("n")))).alias(f"_hi{i}")]
+    out = parts.groupBy(*groups).agg(F.max("n").alias("n"), *picked)
     cols = []
     for i, (p, name) in enumerate(zip(probs, names)):
         h = (F.col("n") - 1) * F.lit(p)
-        frac = h - F.floor(h)
-        lo, hi = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
-        cols.append((lo + frac * (hi - lo)).cast("double").alias(name))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        cols.append((lo + (h - F.floor(h)) * (hi - lo)).cast("double").alias(name))
     return out.select(*groups, "n", *cols)
 
 
@@ -111,7 +128,7 @@ def box_stats(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     Quartiles interpolate linearly; whiskers are the most extreme values within 1.5
     times the interquartile range of the quartiles; outliers lie beyond.
     """
-    vc = value_counts(df, groups, value).cache()
+    vc = stored_counts(df, groups, value)
     q = quantiles_of_counts(vc, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)

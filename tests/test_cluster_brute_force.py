@@ -90,7 +90,7 @@ def test_knn_matches_brute_force(blobs):
 def test_dbscan_matches_brute_force(blobs):
     df, ids, x = blobs
     eps, min_pts = 1.0, 4
-    out = {r["id"]: r for r in density.dbscan(df, "id", COLS, eps, min_pts, block_rows=50).collect()}
+    out = {r["id"]: r for r in density.dbscan(df, "id", COLS, eps, min_pts).collect()}
     d = _dist(x)
     near = d <= eps
     core = near.sum(axis=1) >= min_pts

@@ -98,8 +98,7 @@ def test_knn_small_blocks_agree(nine):
 
 
 def test_dbscan_two_clusters_and_noise(nine):
-    out = {r["id"]: r for r in density.dbscan(nine, "id", ["x", "y"], eps=3.0, min_pts=4,
-                                             block_rows=3).collect()}
+    out = {r["id"]: r for r in density.dbscan(nine, "id", ["x", "y"], eps=3.0, min_pts=4).collect()}
     assert out["p9"]["cluster"] == 0
     assert {out[f"p{i}"]["cluster"] for i in range(1, 5)} == {1}
     assert {out[f"p{i}"]["cluster"] for i in range(5, 9)} == {2}
