@@ -21,10 +21,21 @@ from natalis.session import bounded_broadcast
 from natalis.sources.tables import read_table
 
 MAX_BROADCAST_ROWS = 1_000_000
+# By the time texts are packed, the stages before have filled the executors' heaps: workers remember fewer words.
+PACKING_MEMO = 80_000
+# Rows that go to a Python worker at a time. Texts are long, and an executor holds a batch for each task
+# outside its heap.
+BATCH_ROWS = 1_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send ``BATCH_ROWS`` rows at a time to Python workers from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
+    use_small_batches(spark)
     model = train(labelled_sample(docs, read_table(spark, sf_dir, "labels"), TOXICITY_SAMPLE))
     return score_toxicity(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
@@ -38,6 +49,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 80 percent or more."""
+    use_small_batches(spark)
     copies = near_duplicates(docs, length=5, threshold=0.8).where("not kept").select("doc_id").distinct()
     return docs.join(bounded_broadcast(copies, MAX_BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
 
@@ -52,7 +64,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of at most 2048 tokens, none of which crosses documents."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    use_small_batches(spark)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), memo_entries=PACKING_MEMO)
 
 
 STAGES = [

@@ -28,7 +28,7 @@ VALUES = 2 * LEVELS - 1  # minwise values of a tree: one at the root, two at eac
 NODE_SIZE = 2_000
 # How far below the threshold the estimate from all minwise values may lie: five deviations.
 MARGIN = 0.3
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 250_000
 MAX_BROADCAST_ROWS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.common import id_and_text, with_memos
-from natalis.llm.tokens import encoder
+from natalis.llm.tokens import MEMO_ENTRIES, encoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 BATCH_BYTES = 4 << 20
@@ -28,21 +28,21 @@ def binary_lengths(n: int, longest: int) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: int = 2048,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", memo_entries: int = MEMO_ENTRIES) -> DataFrame:
     """The pieces of every text's token ids, each a sequence of its own.
 
     ``longest`` is a power of two. Columns: ``doc_id``, ``start`` (the document's tokens
     before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``
     (with the end id), ``sequence_id``, ``offset`` (always 0) and ``bucket`` (the length's
     binary logarithm). Null and empty texts hold the end id alone; rows that repeat are packed
-    each time.
+    each time. ``memo_entries`` is how many encoded words a worker remembers, which trades memory for time.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
     @with_memos
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer, memo_entries).encode, end_id.to_bytes(4, "little")
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
 

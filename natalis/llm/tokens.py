@@ -11,7 +11,8 @@ import re
 
 from natalis.llm.common import worker_cache
 
-# Entries of the newer half of a worker's memo, about 200 bytes each.
+# Entries of the newer half of a worker's memo, about 200 bytes each. Fewer take more time: with 80,000
+# encoding takes about 40 % longer than with 600,000.
 MEMO_ENTRIES = 350_000
 # Pieces of plain Latin letters, digits and marks, for which the rules that split a
 # text into words are known here; all others go through the tokenizer whole.
@@ -35,8 +36,9 @@ class _Memo(dict):
     When the memo is full, what wasn't asked for since it was last full is forgotten.
     """
 
-    def __init__(self, work_out):
+    def __init__(self, work_out, entries: int):
         self.work_out = work_out
+        self.entries = entries
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
@@ -44,7 +46,7 @@ class _Memo(dict):
         return ids
 
     def trim(self) -> None:
-        if len(self) > MEMO_ENTRIES:
+        if len(self) > self.entries:
             self.older = dict(self)
             self.clear()
 
@@ -52,7 +54,7 @@ class _Memo(dict):
 class PieceEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_entries: int = MEMO_ENTRIES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -62,7 +64,7 @@ class PieceEncoder:
         self.spaced = self.whole(" a") != self.whole("a")
         self.words = (SPACED_WORDS if self.spaced else BARE_WORDS).findall
         self.line_end = self.whole("\n")
-        self.memo = _Memo(self._piece)
+        self.memo = _Memo(self._piece, memo_entries)
 
     def whole(self, text: str) -> bytes:
         """The ids of a text from one call of the tokenizer."""
@@ -103,9 +105,9 @@ class PieceEncoder:
         return b"".join(map(self.memo.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, memo_entries: int = MEMO_ENTRIES) -> PieceEncoder:
     """This worker's encoder for a tokenizer file."""
-    cache = worker_cache("encoders")
-    if path not in cache:
-        cache[path] = PieceEncoder(path)
-    return cache[path]
+    cache, key = worker_cache("encoders"), (path, memo_entries)
+    if key not in cache:
+        cache[key] = PieceEncoder(path, memo_entries)
+    return cache[key]
