@@ -145,7 +145,7 @@ def divisive(points: DataFrame, id_col: str, cols: list[str], max_k: int = 8,
     step = 0
     while len(snaps) < max_k:
         step += 1
-        splittable = {c: v for c, v in score.items() if sizes[c] > 1}
+        splittable = {c: v for c, v in score.items() if sizes[c] > 1 and v >= 0}
         if not splittable:
             break
         target = max(splittable, key=lambda c: (splittable[c], -c))
@@ -155,6 +155,9 @@ def divisive(points: DataFrame, id_col: str, cols: list[str], max_k: int = 8,
             diam = diameters(part, cols, "side")
         else:
             sub = lab.where(F.col("leaf") == target)
+            if sub.select(*cols).distinct().limit(2).count() < 2:  # equal points stay together
+                score[target] = -1.0
+                continue
             res = KM.fit_many(sub, "id", cols, [2], restarts=5, seed=seed + step)
             part = KM.assign(sub, "id", cols, res.centers[2], label="side").select("id", "side")
             part = part.checkpoint()

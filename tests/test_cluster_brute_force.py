@@ -209,3 +209,34 @@ def test_shared_pair_pass_matches_separate_indices(spark, blobs):
         assert both[m]["dunn"] == pytest.approx(du[m])
         assert both[m]["silhouette"] == pytest.approx(si[m]["silhouette"])
         assert both[m]["n"] == si[m]["n"]
+
+
+def test_two_means_leaves_equal_points_together(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 1.0), ("d", 5.0), ("e", 9.0)], "id string, v double")
+    out = divisive.divisive(df, "id", ["v"], max_k=5, method="two_means").collect()
+    assert {r["k"] for r in out} == {1, 2, 3}
+    last = {r["id"]: r["cluster"] for r in out if r["k"] == 3}
+    assert last["a"] == last["b"] == last["c"] and len(set(last.values())) == 3
+
+
+def test_dbscan_in_six_dimensions_with_repeated_points(spark):
+    """Made-up points, many of them equal, so that whole cells are core."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(0, 0.6, (60, 6)), rng.normal(2.5, 0.4, (40, 6)), np.repeat(rng.normal(-3, 1, (3, 6)), 12, axis=0)])
+    cols = list("abcdef")
+    df = spark.createDataFrame([(f"{i:03d}", *map(float, p)) for i, p in enumerate(x)], ["id", *cols]).repartition(3)
+    out = {int(r["id"]): r for r in density.dbscan(df, "id", cols, 1.18, 4).collect()}
+    near = _dist(x) <= 1.18
+    core = near.sum(axis=1) >= 4
+    label = np.where(core, np.arange(len(x)), len(x))
+    while True:  # smallest core point reached
+        new = np.array([min(label[near[i] & core]) if core[i] else len(x) for i in range(len(x))])
+        if (new == label).all():
+            break
+        label = new
+    number = {first: k for k, first in enumerate(sorted(set(label[core])), 1)}
+    for i in range(len(x)):
+        assert (out[i]["n_neighbours"], out[i]["is_core"]) == (near[i].sum(), core[i])
+        near_core = np.flatnonzero(near[i] & core)
+        expected = number[label[i]] if core[i] else number[label[near_core[0]]] if len(near_core) else 0
+        assert out[i]["cluster"] == expected
