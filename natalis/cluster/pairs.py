@@ -4,8 +4,10 @@ Points are hashed into blocks of about ``block_rows`` rows. A table of block pai
 ``(bi, bj)`` is generated by Spark and equi-joined to the blocks twice, so each task
 receives two bounded blocks, computes their distance matrix with NumPy, and emits
 only reductions (sums, extremes, a few smallest distances, a spanning forest),
-never the pairs themselves. Memory per task is bounded by the block size; the total
-work is quadratic in the number of points, spread over ``nb^2`` tasks.
+never the pairs themselves. Memory per task is bounded by the block size. Sums over
+all points need every block pair. For nearest points and extremes, blocks hold near
+points, and the triangle inequality rules out most block pairs by centre and radius
+before any content is shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,6 +106,108 @@ def map_pairs(pairs: DataFrame, dim: int, fn: Callable, schema: T.StructType,
     return pairs.mapInPandas(run, schema)
 
 
+# ------------------------------------------------- blocks of near points
+
+SLACK = 1e-9  # rounding allowed for when distances are compared with bounds
+
+
+def _curve_position(cols: list[str], low: list[float], high: list[float]) -> Column:
+    """Place on a Z-order curve through the box of all points; near places mean near points."""
+    bits = min(10, 62 // len(cols))
+    steps = [F.floor((F.col(c) - lo) / ((hi - lo) or 1.0) * (2 ** bits - 1)).cast("long")
+             for c, lo, hi in zip(cols, low, high)]
+    place = F.lit(0).cast("long")
+    for bit in range(bits):
+        for i, step in enumerate(steps):
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
+    return place
+
+
+def compact_blocks(points: DataFrame, id_col: str, cols: list[str], by: list[str] = (),
+                   block_rows: int = DEFAULT_BLOCK_ROWS, k: int | None = None) -> tuple[DataFrame, int]:
+    """Blocks of about ``block_rows`` near points, none of which mixes values of ``by`` (integers).
+
+    Columns: ``part`` (below the returned number), ``block``, ``by``, ``ids``, ``x`` (flat), ``centre``, ``radius``,
+    ``inner`` and ``outer`` (the points nearest to and farthest from the centre) and, with ``k``, ``reach``: no point
+    has its ``k``-th nearest other point farther away. Ids part equal points, so these don't fill one block.
+    """
+    ends = points.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).cast("double").alias(f"lo{i}") for i, c in enumerate(cols)],
+                      *[F.max(c).cast("double").alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    low, high = ([ends[f"{end}{i}"] or 0.0 for i in range(len(cols))] for end in ("lo", "hi"))
+    nb, dim = block_count(ends["n"], block_rows), len(cols)
+    placed = points.select(*by, F.col(id_col).cast("string").alias("id"), F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
+                           _curve_position(cols, low, high).alias("place"))
+    parts = placed.repartitionByRange(nb, *by, "place", F.xxhash64("id")).withColumn("part", F.spark_partition_id())
+    grouped = parts.groupBy("part", *by).agg(F.collect_list(F.struct("id", "x")).alias("pts")).select(
+        "part", F.monotonically_increasing_id().alias("block"), *by, F.col("pts.id").alias("ids"), F.flatten("pts.x").alias("x"))
+
+    def measure(batches):
+        for blocks in batches:
+            rows = []
+            for flat in blocks["x"]:
+                x = np.asarray(flat, dtype=np.float64).reshape(-1, dim)
+                centre = x.mean(axis=0)
+                away = distances(x, centre[None, :])[:, 0]
+                reach = np.inf
+                if k is not None and len(x) > k:
+                    d = distances(x, x)
+                    np.fill_diagonal(d, np.inf)
+                    reach = np.partition(d, k - 1, axis=1)[:, k - 1].max()
+                rows.append((centre, away.max(), x[away.argmin()], x[away.argmax()], reach))
+            yield blocks.assign(**dict(zip(("centre", "radius", "inner", "outer", "reach"), map(list, zip(*rows)))))
+
+    point = "array<double>"
+    keys = "".join(f"{c} int, " for c in by)
+    schema = (f"part int, block long, {keys}ids array<string>, x {point}, centre {point}, radius double, "
+              f"inner {point}, outer {point}, reach double")
+    # Stored, since range bounds are sampled: a second run could cut the blocks elsewhere.
+    return grouped.mapInPandas(measure, schema).checkpoint(), nb
+
+
+def _distance(a: str, b: str) -> Column:
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+
+
+def _outlines(blocks: DataFrame, nb: int) -> DataFrame:
+    """Every pair of blocks as ``a_*`` and ``b_*``, without their points, and the distance of their centres."""
+    side = lambda name: blocks.drop("ids", "x").select(*[F.col(c).alias(f"{name}_{c}") for c in blocks.columns if c not in ("ids", "x")])
+    parts = blocks.sparkSession.range(nb).select(
+        F.col("id").cast("int").alias("a_part"), F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("b_part"))
+    return parts.join(side("a"), "a_part").join(side("b"), "b_part").withColumn("apart", _distance("a_centre", "b_centre"))
+
+
+def neighbour_pairs(blocks: DataFrame, nb: int) -> DataFrame:
+    """``bi, bj`` where block ``bj`` may hold one of the nearest points of a point in ``bi``."""
+    least = F.col("apart") - F.col("a_radius") - F.col("b_radius")
+    return (_outlines(blocks, nb).where(least <= F.col("a_reach") * (1 + SLACK) + SLACK)
+            .select(F.col("a_block").alias("bi"), F.col("b_block").alias("bj")))
+
+
+def extreme_pairs(blocks: DataFrame, nb: int) -> DataFrame:
+    """``bi, bj`` that may hold a labelling's smallest distance between clusters or its largest within one.
+
+    Distances of single known points give the limits that a pair of blocks has to reach.
+    """
+    pairs = _outlines(blocks, nb).where("a_model = b_model and a_block <= b_block")
+    within = F.col("a_cluster") == F.col("b_cluster")
+    limits = pairs.groupBy(F.col("a_model").alias("model")).agg(
+        F.min(F.when(~within, _distance("a_inner", "b_inner"))).alias("between"),
+        F.max(F.when(within, F.greatest(_distance("a_outer", "b_outer"), _distance("a_inner", "b_outer")))).alias("within"))
+    both = F.col("a_radius") + F.col("b_radius")
+    near = ~within & (F.col("apart") - both <= F.col("between") * (1 + SLACK) + SLACK)
+    far = within & (F.col("apart") + both >= F.col("within") * (1 - SLACK) - SLACK)
+    return (pairs.join(limits, F.col("a_model") == F.col("model")).where(near | far)
+            .select(F.col("a_block").alias("bi"), F.col("b_block").alias("bj")))
+
+
+def with_contents(pairs: DataFrame, blocks: DataFrame, extras: list[str] = ()) -> DataFrame:
+    """The given pairs with both blocks' points, spread over tasks."""
+    side = lambda key, name: blocks.select(F.col("block").alias(key), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "x", *extras)])
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism * 2
+    return pairs.join(side("bi", "a"), "bi").join(side("bj", "b"), "bj").repartition(tasks, "bi", "bj")
+
+
 # ---------------------------------------------------------------- reductions
 
 def knn_distances(points: DataFrame, id_col: str, cols: list[str], k: int = 2,
@@ -112,7 +216,7 @@ def knn_distances(points: DataFrame, id_col: str, cols: list[str], k: int = 2,
 
     Other points at distance 0 count; the point itself does not.
     """
-    blocks, nb = make_blocks(points, id_col, cols, block_rows=block_rows)
+    blocks, nb = compact_blocks(points, id_col, cols, block_rows=block_rows, k=k)
     schema = T.StructType([T.StructField("id", T.StringType()),
                            T.StructField("ds", T.ArrayType(T.DoubleType()))])
 
@@ -124,7 +228,7 @@ def knn_distances(points: DataFrame, id_col: str, cols: list[str], k: int = 2,
         part = np.sort(np.partition(d, kk - 1, axis=1)[:, :kk], axis=1)
         return pd.DataFrame({"id": a["ids"], "ds": list(part)})
 
-    out = map_pairs(pair_table(blocks, nb), len(cols), fn, schema)
+    out = map_pairs(with_contents(neighbour_pairs(blocks, nb), blocks), len(cols), fn, schema)
     return out.groupBy("id").agg(
         F.element_at(F.sort_array(F.flatten(F.collect_list("ds"))), k).alias("dist"))
 
@@ -166,34 +270,24 @@ def cluster_extremes(points: DataFrame, id_col: str, cols: list[str], labels: li
     Returns ``(model, min_between, max_within)``; ``max_within`` is NULL when no
     cluster has two members.
     """
-    pts = points.select(id_col, *cols, F.array(*[F.coalesce(F.col(l).cast("int"), F.lit(-1))
-                                                 for l in labels]).alias("_lab"))
-    blocks, nb = make_blocks(pts, id_col, cols, ["_lab"], block_rows)
+    named = F.posexplode(F.array(*[F.col(l).cast("int") for l in labels])).alias("model", "cluster")
+    members = points.select(id_col, *cols, named).where("cluster is not null")
+    blocks, nb = compact_blocks(members, id_col, cols, ["model", "cluster"], block_rows)
     schema = T.StructType([T.StructField("model", T.IntegerType()),
                            T.StructField("min_between", T.DoubleType()),
                            T.StructField("max_within", T.DoubleType())])
 
     def fn(same, a, b):
         d = distances(a["x"], b["x"])
-        la = np.vstack(a["_lab"])
-        lb = np.vstack(b["_lab"])
-        rows = []
-        for m in range(len(labels)):
-            va, vb = la[:, m], lb[:, m]
-            ok = (va[:, None] >= 0) & (vb[None, :] >= 0)
-            eq = va[:, None] == vb[None, :]
-            within = ok & eq
-            if same:
-                np.fill_diagonal(within, False)
-            between = ok & ~eq
-            mb = float(d[between].min()) if between.any() else None
-            mw = float(d[within].max()) if within.any() else None
-            rows.append((m, mb, mw))
-        return pd.DataFrame(rows, columns=["model", "min_between", "max_within"])
-
-    return map_pairs(pair_table(blocks, nb, ["_lab"], upper=True), len(cols), fn, schema, ["_lab"]) \
-        .groupBy("model").agg(F.min("min_between").alias("min_between"),
-                              F.max("max_within").alias("max_within"))
+        within = a["cluster"] == b["cluster"]
+        return pd.DataFrame({"model": [int(a["model"])], "min_between": [np.nan if within else d.min()],
+                             "max_within": [d.max() if within and not (same and len(d) == 1) else np.nan]})
+
+    found = map_pairs(with_contents(extreme_pairs(blocks, nb), blocks, ["model", "cluster"]), len(cols), fn, schema,
+                      ["model", "cluster"])
+    models = points.limit(1).select(F.explode(F.sequence(F.lit(0), F.lit(len(labels) - 1))).alias("model"))
+    return models.join(found, "model", "left").groupBy("model").agg(
+        F.min("min_between").alias("min_between"), F.max("max_within").alias("max_within"))
 
 
 def cluster_pair_stats(points: DataFrame, id_col: str, cols: list[str], labels: list[str],

@@ -240,3 +240,39 @@ def test_dbscan_in_six_dimensions_with_repeated_points(spark):
         near_core = np.flatnonzero(near[i] & core)
         expected = number[label[i]] if core[i] else number[label[near_core[0]]] if len(near_core) else 0
         assert out[i]["cluster"] == expected
+
+
+@pytest.fixture(scope="module")
+def islands(spark):
+    """3,000 points in 30 far-apart groups, with repeated points."""
+    rng = np.random.default_rng(11)
+    x = np.repeat(rng.uniform(-100, 100, (30, 3)), 100, axis=0) + rng.normal(size=(3000, 3))
+    x[::10] = x[0]
+    rows = [(f"p{i:04d}", *map(float, p), i // 100 % 4 + 1, 1 if i < 5 else None) for i, p in enumerate(x)]
+    return x, spark.createDataFrame(rows, "id string, a double, b double, c double, m int, few int").checkpoint()
+
+
+def test_neighbours_in_skipped_blocks_are_none(islands):
+    x, points = islands
+    d = _dist(x)
+    np.fill_diagonal(d, np.inf)
+    want = np.sort(d, axis=1)[:, 2]
+    got = {r["id"]: r["dist"] for r in pairs.knn_distances(points, "id", ["a", "b", "c"], k=3, block_rows=50).collect()}
+    assert len(got) == len(x)
+    assert np.allclose([got[f"p{i:04d}"] for i in range(len(x))], want)
+    blocks, nb = pairs.compact_blocks(points, "id", ["a", "b", "c"], block_rows=50, k=3)
+    assert pairs.neighbour_pairs(blocks, nb).count() < blocks.count() ** 2 / 3
+
+
+def test_extremes_in_skipped_blocks_are_none(islands):
+    x, points = islands
+    d, label = _dist(x), np.arange(len(x)) // 100 % 4
+    equal = label[:, None] == label[None, :]
+    got = {r["model"]: r for r in pairs.cluster_extremes(points, "id", ["a", "b", "c"], ["m", "few"], block_rows=50).collect()}
+    assert got[0]["min_between"] == pytest.approx(d[~equal].min())
+    assert got[0]["max_within"] == pytest.approx(d[equal].max())
+    assert got[1]["min_between"] is None and got[1]["max_within"] == pytest.approx(d[:5, :5].max())
+    members = points.selectExpr("id", "a", "b", "c", "0 as model", "m as cluster")
+    blocks, nb = pairs.compact_blocks(members, "id", ["a", "b", "c"], ["model", "cluster"], block_rows=50)
+    n = blocks.count()
+    assert pairs.extreme_pairs(blocks, nb).count() < n * (n + 1) / 2 / 2
