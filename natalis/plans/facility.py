@@ -251,9 +251,12 @@ def _link_panel(spark: SparkSession, base: str, counts: DataFrame) -> DataFrame:
     return j.withColumn("chave_id", composite_key(F.col("cod_mun"), F.col("cnes")))
 
 
-def core_panel_frame(spark: SparkSession, base: str) -> DataFrame:
-    """The linked facility-year panel as a lazy plan (see :func:`facility_core_panel`)."""
-    counts = facility_births(spark, base).groupBy(*KEYS).agg(*_preterm_aggs())
+def core_panel_frame(spark: SparkSession, base: str, counts: DataFrame | None = None) -> DataFrame:
+    """The linked facility-year panel as a lazy plan (see :func:`facility_core_panel`).
+
+    ``counts`` are stored facility-year counts; without them the births are counted.
+    """
+    counts = facility_preterm_counts(spark, base) if counts is None else counts
     return _link_panel(spark, base, counts).select(*CORE_ORDER)
 
 

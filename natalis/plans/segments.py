@@ -233,9 +233,14 @@ def divisive_labels(feats: DataFrame, method: str = "splinter", ks: list[int] =
         "cnes", F.col("k").cast("int").alias("k"), F.col("cluster").cast("int").alias("cluster"))
 
 
+def study_divisive_labels(spark: SparkSession, base: str, ks: list[int] = DIVISIVE_KS) -> DataFrame:
+    """The divisive cuts ``ks`` of the standard features, split once per inputs."""
+    return _labels_table(spark, base, f"divisive_labels_{ks[0]}_{ks[-1]}", lambda f: divisive_labels(f, ks=ks))
+
+
 def divisive_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Divisive hierarchy of the 2020 facilities cut into 3 to 8 clusters."""
-    return _save(spark, divisive_labels(features_table(spark, base)), base, "divisive_labels")
+    return _save(spark, study_divisive_labels(spark, base), base, "divisive_labels")
 
 
 def divisive_cut_sizes(spark: SparkSession, base: str) -> DataFrame:
@@ -257,7 +262,7 @@ def _long(labels: DataFrame, model: str) -> DataFrame:
 
 def _index_inputs(spark: SparkSession, base: str, k: int = INDEX_K):
     feats = features_table(spark, base).cache()
-    cut = divisive_labels(feats, ks=[k])
+    cut = study_divisive_labels(spark, base, [k])
     return feats, _long(cut, f"diana_{k}")
 
 
@@ -291,7 +296,7 @@ def silhouette_sampled(spark: SparkSession, base: str, sample_size: int = 10000)
 def compare_clusterings(spark: SparkSession, base: str) -> DataFrame:
     """Davies-Bouldin, Dunn and silhouette of ten labellings of the 2020 facilities."""
     feats = features_table(spark, base).cache()
-    div = divisive_labels(feats).cache()
+    div = study_divisive_labels(spark, base)
     labs = [_long(study_kmeans_labels(spark, base), "kmeans"), _long(pam_labels(feats), "pam"),
             _long(clara_labels(feats), "clara"), _long(study_dbscan_labels(spark, base), "dbscan")]
     labs += [_long(div.where(F.col("k") == k), f"diana_{k}") for k in DIVISIVE_KS]
@@ -530,11 +535,15 @@ def municipal_cluster_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_map_layer(spark: SparkSession, base: str) -> DataFrame:
     """Every municipal polygon with its clustered facilities per cluster and dominant cluster."""
-    ex = _export_rows(spark, base).select("cod_mun", "cluster")
-    per = ex.groupBy("cod_mun").agg(
+    return map_layer(_export_rows(spark, base), read_table(spark, base, "municipal_boundaries"))
+
+
+def map_layer(clustered: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """``boundaries`` with the facilities of ``clustered`` (``cod_mun, cluster``) per cluster and the dominant one."""
+    per = clustered.groupBy("cod_mun").agg(
         F.count(F.lit(1)).alias("n_facilities"),
         F.array(*[F.count_if(F.col("cluster") == c) for c in range(1, KMEANS_K + 1)]).alias("counts"))
-    bnd = read_table(spark, base, "municipal_boundaries").select(
+    bnd = boundaries.select(
         "code_muni", "geom", F.substring("code_muni", 1, 6).alias("cod_mun"))
     j = bnd.join(per, "cod_mun", "left")
     counts = F.coalesce(F.col("counts"), F.array(*[F.lit(0).cast("bigint")] * KMEANS_K))
