@@ -8,6 +8,7 @@ a secret besides those that patterns find. Built-in functions only.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +24,71 @@ SPAN = "array<struct<start:int,kind:int,end:int>>"
 LINES = ("-----", "_____", "/////", "+++++", "+---+---+", "+===+===+", "-=-=-=-")
 
 
+STRETCH = 128  # items handled together, so that long lists aren't copied for each item
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where lambdas inside ``use`` refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _by_stretch(items: Column, move: Callable[[Column, Column], Column], work: Callable[[Column, Column], Column]) -> Column:
+    """``work(at, stretch)`` for each stretch of a list that isn't empty.
+
+    ``at`` is a place in the text: 0 at first, and then ``move(at, item)`` behind each item.
+    """
+    def cut(all_items: Column) -> Column:
+        last = F.floor((F.size(all_items) - 1) / STRETCH).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_items, i * STRETCH + 1, F.lit(STRETCH)))
+
+    def run(stretches: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(stretches, begin, lambda a, s: F.struct(
+            F.aggregate(s, a["at"], move).alias("at"), F.concat(a["starts"], F.array(a["at"])).alias("starts")))["starts"]
+        return F.zip_with(starts, stretches, work)
+
+    return _let(_let(items, cut), run)
+
+
 def _spans(text: Column, found: Column, pattern: str, kind: int) -> Column:
     """Places of all matches ``found`` of a pattern, in characters, end exclusive.
 
     The text between the matches gives their distances.
     """
-    begin = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("out"))
+    def work(at: Column, stretch: Column) -> Column:
+        def step(a: Column, x: Column) -> Column:
+            start = a["at"] + x["gap"]
+            end = start + x["match"]
+            span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+            return F.struct(end.alias("at"), F.concat(a["out"], span).alias("out"))
 
-    def step(a: Column, x: Column) -> Column:
-        start = a["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.concat(F.coalesce(a["out"], F.array().cast(SPAN)), span).alias("out"))
+        return F.aggregate(stretch, F.struct(at.alias("at"), F.array().cast(SPAN).alias("out")), step)["out"]
 
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step)["out"]).otherwise(F.array().cast(SPAN))
+    pairs = F.zip_with(gaps, found, lambda g, m: F.struct(F.length(g).alias("gap"), F.length(m).alias("match")))
+    spans = F.flatten(_by_stretch(pairs, lambda at, x: at + x["gap"] + x["match"], work))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPAN))
 
 
 def _blanked(text: Column, spans: Column) -> Column:
     """``text`` with spaces in place of all ``spans``, so that every other character keeps its place."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    further = lambda at, s: F.greatest(at, s["end"])
+
+    def work(start: Column, stretch: Column) -> Column:
+        def fill(part: Column) -> Column:
+            def step(a: Column, s: Column) -> Column:
+                end = further(a["at"], s)
+                between = part.substr(a["at"] - start + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
+                blank = F.repeat(F.lit(" "), end - F.greatest(a["at"], s["start"]))
+                return F.struct(end.alias("at"), F.concat(a["out"], between, blank).alias("out"))
+
+            return F.aggregate(stretch, F.struct(start.alias("at"), F.lit("").alias("out")), step)["out"]
 
-    def step(a: Column, s: Column) -> Column:
-        end = F.greatest(a["at"], s["end"])
-        between = text.substr(a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        blank = F.repeat(F.lit(" "), end - F.greatest(a["at"], s["start"]))
-        return F.struct(end.alias("at"), F.concat(a["out"], between, blank).alias("out"))
+        return _let(text.substr(start + 1, F.aggregate(stretch, start, further) - start), fill)
 
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), begin, step, lambda a: F.concat(
-        a["out"], text.substr(a["at"] + 1, F.length(text))))).otherwise(text)
+    filled = F.concat_ws("", _by_stretch(F.array_sort(spans), further, work))
+    rest = text.substr(F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(filled, rest)).otherwise(text)
 
 
 def _codes(c: Column) -> Column:
