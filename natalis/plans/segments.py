@@ -235,7 +235,7 @@ def divisive_labels(feats: DataFrame, method: str = "splinter", ks: list[int] =
 
 def study_divisive_labels(spark: SparkSession, base: str, ks: list[int] = DIVISIVE_KS) -> DataFrame:
     """The divisive cuts ``ks`` of the standard features, split once per inputs."""
-    return _labels_table(spark, base, f"divisive_labels_{ks[0]}_{ks[-1]}", lambda f: divisive_labels(f, ks=ks))
+    return _labels_table(spark, base, f"divisive_labels_{ks[0]}_{ks[-1]}", lambda f: divisive_labels(f.cache(), ks=ks))
 
 
 def divisive_clusters(spark: SparkSession, base: str) -> DataFrame:
