@@ -81,6 +81,16 @@ def test_ingest_is_idempotent_and_order_free(spark, odd):
     assert sorted(r[0] for r in table.select("ano").distinct().collect()) == years
 
 
+def test_births_are_written_without_a_sort(spark, odd):
+    """Sorting whole births by year before the write would spill them to disk."""
+    B.ingest_birth_loads(spark, read_table(spark, odd, "birth_records"), tempfile.mkdtemp(prefix="natalis-ingest-") + "/births")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    write = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p][-1]
+    assert "natalis-ingest-" in write and "Sort" not in write
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_kmeans_labels_are_nearest_means(spark, base):
     feats = segments.features_table(spark, base)
     lab = segments.kmeans_facilities(spark, base)
