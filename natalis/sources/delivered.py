@@ -6,11 +6,11 @@ every file ever loaded lies beside the births table, so a report needs no file t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis import specs
-from natalis.session import persist_table, scratch_path
+from natalis.session import folders_side_by_side, persist_table, scratch_path
 from natalis.sources.births import MAX_RECORDS_PER_FILE
 
 FILE = ["ano", "source_file", "loaded_at"]
@@ -23,10 +23,11 @@ TEXT_FORMAT = {"header": True, "sep": ",", "quote": '"', "escape": '"', "lineSep
 
 def write_birth_files(births: DataFrame, folder: str) -> None:
     """Write births as delivered files, one set of compressed text files for each load."""
-    (births.select(*specs.RAW_BIRTH_FIELDS, "ano", "source_file", F.unix_micros("loaded_at").alias("loaded_us"))
-     .write.options(**TEXT_FORMAT, quoteAll=True, nullValue="", emptyValue="", compression="gzip",
-                    maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-     .partitionBy(*FOLDERS).csv(folder))
+    with folders_side_by_side(births.sparkSession):
+        (births.select(*specs.RAW_BIRTH_FIELDS, "ano", "source_file", F.unix_micros("loaded_at").alias("loaded_us"))
+         .write.options(**TEXT_FORMAT, quoteAll=True, nullValue="", emptyValue="", compression="gzip",
+                        maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+         .partitionBy(*FOLDERS).csv(folder))
 
 
 def read_birth_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,26 @@ def births_table(spark: SparkSession, table: str) -> DataFrame:
 
 def _replace_years(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in place of what the table holds for their years; other years stay."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("ano").parquet(path))
+    with folders_side_by_side(rows.sparkSession):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("ano").parquet(path))
+
+
+def _fingerprint() -> Column:
+    """128 bits that stand for a record's 24 fields: their lengths (-1 if missing), then their text."""
+    lengths = [F.coalesce(F.length(c), F.lit(-1)).cast("string") for c in specs.RAW_BIRTH_FIELDS]
+    return F.unhex(F.md5(F.concat_ws("", F.concat_ws(",", *lengths), F.lit(":"), *specs.RAW_BIRTH_FIELDS)))
+
+
+def count_records(files: DataFrame) -> DataFrame:
+    """Records, records without facility and different records of each file.
+
+    Records are told apart by a fingerprint, so 16 bytes of each are shuffled instead of 24 fields.
+    """
+    missing = F.count_if(F.col("CODESTAB").isNull())
+    return (files.groupBy(*FILE, _fingerprint().alias("record")).agg(F.count("*").alias("n"), missing.alias("n_missing"))
+            .groupBy(*FILE).agg(F.sum("n").alias("n_rows"), F.sum("n_missing").alias("n_without_facility"),
+                                F.count("*").alias("n_distinct")))
 
 
 def load_birth_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,10 +87,7 @@ def load_birth_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     files = read_birth_files(spark, folder)
     record = f"{table}/files"
-    counts = files.groupBy(*FILE, *specs.RAW_BIRTH_FIELDS).agg(F.count("*").alias("n")).groupBy(*FILE).agg(
-        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("CODESTAB").isNull(), F.col("n"))), F.lit(0)).alias("n_without_facility"),
-        F.count("*").alias("n_distinct"))
-    new = persist_table(counts, scratch_path(spark, "new-files"))
+    new = persist_table(count_records(files), scratch_path(spark, "new-files"))
 
     stored = births_table(spark, table)
     held = stored.select(*FILE).distinct()

@@ -71,3 +71,15 @@ def test_a_year_reads_its_own_files(spark, tmp_path):
     year = D.births_table(spark, table).where("ano = 2020")
     assert "PartitionFilters: [isnotnull(ano" in year._jdf.queryExecution().toString()
     assert len(year.inputFiles()) >= 1 and year.count() == 5
+
+
+def test_records_are_told_apart_by_a_short_fingerprint(spark):
+    """Made-up records whose joined text is the same, though their fields differ."""
+    record = lambda *first: (2020, "a", FIRST, *first, *[None] * (len(FIELDS) - len(first)))
+    rows = [record("ab", "c"), record("a", "bc"), record("ab", None, "c"), record(None, "abc"), record("abc"), record("abc"), record("1,2"), record("1", ",2")]
+    schema = "ano int, source_file string, loaded_at timestamp, " + ", ".join(f"{c} string" for c in FIELDS)
+    counts = D.count_records(spark.createDataFrame(rows, schema))
+    r = counts.first()
+    assert (r.n_rows, r.n_without_facility, r.n_distinct) == (8, 1, 7)
+    shuffled = [line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffled and not any(FIELDS[1] in line for line in shuffled)
