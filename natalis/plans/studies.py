@@ -13,7 +13,7 @@ from natalis.operators import logistic
 from natalis.operators.link import MAX_DIMENSION_ROWS
 from natalis.operators.reshape import clean_names, drop_matching
 from natalis.plans import facility as P
-from natalis.session import bounded_broadcast, scratch_path
+from natalis.session import bounded_broadcast, persist_table, scratch_path
 from natalis.sources import births as B
 from natalis.sources.tables import read_table
 
@@ -73,14 +73,15 @@ MAX_STRATA = 1_000_000
 def case_mix_adjusted_facilities(spark: SparkSession, base: str) -> DataFrame:
     """Observed preterm births per facility and year against those expected from its mothers.
 
-    Births are counted once by facility and stratum; each stratum's overall shares are then
-    joined to those counts, so the facts are shuffled once. Missing characteristics are a level.
+    Births are counted once by facility and stratum, and the counts are stored; each stratum's overall
+    shares are then joined to them. Missing characteristics are a level.
     """
     level = lambda c: F.coalesce(F.col(B.band_column(c) if c in specs.BANDS else c), F.lit("")).alias(c)
-    cells = (P.facility_births(spark, base).where("tipo_premat is not null")
-             .groupBy("cnes", "ano", *[level(c) for c in CASE_MIX])
-             .agg(F.count(F.lit(1)).alias("births"),
-                  *[F.count_if(F.col("tipo_premat") == o).alias(o) for o in OUTCOMES]))
+    # Births without a type are left out of the counts, not filtered before: that would clean every birth twice.
+    cells = (P.facility_births(spark, base).groupBy("cnes", "ano", *[level(c) for c in CASE_MIX])
+             .agg(F.count("tipo_premat").alias("births"),
+                  *[F.count_if(F.col("tipo_premat") == o).alias(o) for o in OUTCOMES]).where("births > 0"))
+    cells = persist_table(cells, scratch_path(spark, f"case_mix-{P.panel_slug(base)}"))
     strata = cells.groupBy("ano", *CASE_MIX).agg(
         *[(F.sum(o) / F.sum("births")).alias(f"p_{o}") for o in OUTCOMES])
     joined = cells.join(bounded_broadcast(strata, MAX_STRATA), ["ano", *CASE_MIX])

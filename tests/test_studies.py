@@ -74,6 +74,11 @@ def test_expected_births_follow_the_strata(spark, base):
         np.testing.assert_allclose(got[want.columns].astype(float), want, atol=1e-9)
 
 
+def test_case_mix_reads_births_once(spark, base):
+    files = studies.case_mix_adjusted_facilities(spark, base).inputFiles()
+    assert files and not any("birth_records" in f for f in files)
+
+
 def test_odds_ratios_of_one_factor_are_those_of_the_table():
     cells = pd.DataFrame({"f": ["a", "b", "c"], "n": [100, 50, 8], "events": [20, 25, 0]})
     got = odds_ratios(cells, {"f": ["a", "b", "c"]}).set_index("level")
