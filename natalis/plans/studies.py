@@ -39,6 +39,8 @@ RISK_FACTORS = {
     "qtdfilvivo": ["nenhum", "de_1_a_3_filhos", "mais_que_3_filhos"],
     "consprenat": ["maior_ou_igual_a_6_consultas", "menor_que_6_consultas"],
 }
+# Raw fields behind the factors and the preterm type.
+RISK_FIELDS = ["IDADEMAE", "GRAVIDEZ", "RACACORMAE", "QTDFILVIVO", "CONSPRENAT", "GESTACAO", "STTRABPART", "STCESPARTO"]
 
 
 def _factor(name: str) -> Column:
@@ -50,11 +52,13 @@ def _factor(name: str) -> Column:
 def preterm_risk_model(spark: SparkSession, base: str) -> DataFrame:
     """Adjusted odds ratios of spontaneous and of elective preterm birth, each against term births.
 
-    Births are counted by factor levels in one pass; each model is fitted to those counts.
+    Births are counted by raw values in one pass, and these counts by factor levels; each model is fitted to those.
     """
-    births = B.births_for_counting(P.current_births(spark, base))
-    cells = (births.select("tipo_premat", *[_factor(f) for f in RISK_FACTORS]).dropna()
-             .groupBy("tipo_premat", *RISK_FACTORS).count().toPandas())  # one row per combination of levels
+    births = B.births_for_counting(B.count_raw_values(P.current_births(spark, base), RISK_FIELDS), ("n_births",))
+    # One row per combination of levels. Missing levels are dropped here: as a filter in Spark, they would be
+    # looked for in the raw values, with all cleaning done twice.
+    cells = (births.select("n_births", "tipo_premat", *[_factor(f) for f in RISK_FACTORS])
+             .groupBy("tipo_premat", *RISK_FACTORS).agg(F.sum("n_births").alias("count")).toPandas().dropna())
     rows = []
     for outcome in OUTCOMES:
         own = cells[cells["tipo_premat"].isin([outcome, "termo"])]

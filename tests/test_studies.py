@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from natalis.cluster import features
 from natalis.operators.logistic import odds_ratios
 from natalis.plans import facility, loads, studies
+from natalis.sources import births as B
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -79,6 +81,15 @@ def test_case_mix_reads_births_once(spark, base):
     assert files and not any("birth_records" in f for f in files)
 
 
+def test_each_combination_of_raw_values_is_cleaned_once(spark, base):
+    births = facility.current_births(spark, base)
+    got = B.count_raw_values(births, studies.RISK_FIELDS)
+    assert got.count() == births.select(*studies.RISK_FIELDS).distinct().count()
+    assert got.agg(F.sum("n_births")).first()[0] == births.count()
+    types = lambda df, n: {r["tipo_premat"]: r["n"] for r in df.groupBy("tipo_premat").agg(n.alias("n")).collect()}
+    assert types(B.births_for_counting(got, ("n_births",)), F.sum("n_births")) == types(B.births_for_counting(births), F.count("*"))
+
+
 def test_odds_ratios_of_one_factor_are_those_of_the_table():
     cells = pd.DataFrame({"f": ["a", "b", "c"], "n": [100, 50, 8], "events": [20, 25, 0]})
     got = odds_ratios(cells, {"f": ["a", "b", "c"]}).set_index("level")
