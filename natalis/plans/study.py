@@ -10,7 +10,7 @@ from natalis.cluster import features as FE
 from natalis.functions.text import canonical_id
 from natalis.plans import facility as P
 from natalis.plans import segments
-from natalis.session import scratch_path
+from natalis.session import folders_side_by_side, scratch_path
 from natalis.sources import births as B
 from natalis.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def run_study(spark: SparkSession, base: str, births_table: str | None = None) -
     folder = scratch_path(spark, f"study-{P.panel_slug(base)}")
 
     def keep(df: DataFrame, stage: str, *parts: str) -> DataFrame:
-        df.write.partitionBy(*parts).parquet(f"{folder}/{stage}")
+        with folders_side_by_side(spark):
+            df.write.partitionBy(*parts).parquet(f"{folder}/{stage}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{stage}").select(*df.columns)
 
     births = B.ingest_birth_loads(spark, read_table(spark, base, "birth_records"), births_table or f"{folder}/births")

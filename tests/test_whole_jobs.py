@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def base(data_dir):
 def test_study_accounts_for_every_stage(spark, base, tmp_path):
     table = str(tmp_path / "births")
     first = study.run_study(spark, base, table).collect()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "/study-" in p]
+    # Sorting whole rows by year before a write would spill them to disk.
+    assert writes and not any(re.search(r"WriteFiles[^\n]*\n[^\n]*\bSort\b", p) for p in writes)
     got = {(r["stage"], r["ano"]): tuple(r)[2:] for r in first}
     assert len(got) == len(first)
     births = facility.current_births(spark, base).groupBy("ano").count().collect()
