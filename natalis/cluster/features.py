@@ -97,7 +97,11 @@ def facility_features(panel: DataFrame, year: int = specs.STUDY_YEAR, absent: st
     In order: keep the year, one row per facility, shares, complete cases, then
     standardise over the kept rows. ``absent`` is that of :func:`facility_rows`.
     """
-    rows = raw_features(facility_rows(panel, year, absent))
+    return with_z_scores(raw_features(facility_rows(panel, year, absent)))
+
+
+def with_z_scores(rows: DataFrame) -> DataFrame:
+    """The clustering input from raw features; ``rows`` are read twice, so have them stored if they are costly."""
     return standardize(rows, specs.RAW_FEATURES, specs.Z_COLUMNS).select(*FEATURE_ORDER)
 
 

@@ -52,7 +52,12 @@ def _matrix(pdf: pd.DataFrame) -> np.ndarray:
 
 def _sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, exact differences (rows of x by rows of c)."""
-    return ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    out = np.zeros((len(c), len(x)))  # long rows are much faster to work on than one short row a point
+    for i in range(x.shape[1]):
+        d = x[:, i] - c[:, i, None]
+        d *= d
+        out += d
+    return out.T
 
 
 SEED_SCHEMA = T.StructType([
@@ -150,6 +155,21 @@ def _lloyd_pass(pts: DataFrame, centers: dict[int, np.ndarray], previous: dict[i
     return out
 
 
+# Points times models that are worth a task of their own, and the most points in a task.
+WORK_PER_TASK = 200_000
+POINTS_PER_TASK = 1_000_000
+
+
+def _spread(pts: DataFrame, models: int) -> DataFrame:
+    """Points dealt over tasks by the work they make, and cached.
+
+    Many models over few points are much work, though the points' small file is read by one task.
+    """
+    n = pts.count()
+    most = 2 * pts.sparkSession.sparkContext.defaultParallelism
+    return pts.repartition(max(1, min(n * models // WORK_PER_TASK, most), n // POINTS_PER_TASK), "id").cache()
+
+
 def fit_models(pts: DataFrame, k_of: dict[int, int], seed: int,
                sample_of: dict[int, int] | None = None) -> dict[int, tuple[np.ndarray, float]]:
     """Centres and cost of every model ``m`` with ``k_of[m]`` clusters, all advanced in shared passes.
@@ -160,6 +180,7 @@ def fit_models(pts: DataFrame, k_of: dict[int, int], seed: int,
     centres are the means of their members. A cluster that loses its points starts anew at the point farthest from its centre.
     """
     sample_of = sample_of or {}
+    pts = _spread(pts, len(k_of))
     seeds: dict[int, list[np.ndarray]] = {m: [] for m in k_of}
     for step in range(max(k_of.values())):
         need = {m: seeds[m] for m, k in k_of.items() if step == len(seeds[m]) < k}
@@ -168,23 +189,28 @@ def fit_models(pts: DataFrame, k_of: dict[int, int], seed: int,
         for m, c in _seed_pass(pts, need, sample_of, seed, step).items():
             seeds[m].append(c)
     active = {m: np.array(c) for m, c in seeds.items() if len(c) == k_of[m]}
-    previous: dict[int, np.ndarray] = {}
+    previous: dict[int, np.ndarray] = {}  # centres of the last step, of models whose clusters kept their sizes in it
+    sizes: dict[int, list[int]] = {}
     final: dict[int, tuple[np.ndarray, float]] = {}
     while active:  # a step that changes an assignment lowers its model's cost, so this ends
         res = _lloyd_pass(pts, active, {m: previous[m] for m in active if m in previous}, sample_of)
         nxt = {}
         for m, c in active.items():
             e = res[m]
-            empty = [j for j in range(len(c)) if not e["n"].get(j)]
-            if m in previous and e["changed"] == 0 and not empty:
+            n = [e["n"].get(j) or 0 for j in range(len(c))]
+            if m in previous and e["changed"] == 0 and all(n):
                 final[m] = (c, e["cost"])
                 continue
-            newc = np.array([e["s"][j] / e["n"][j] if e["n"].get(j) else c[j] for j in range(len(c))])
-            if empty:
-                newc[empty[0]] = e["far"]["far_x"]
-            previous[m] = c
-            nxt[m] = newc
+            newc = np.array([e["s"][j] / n[j] if n[j] else c[j] for j in range(len(c))])
+            if not all(n):
+                newc[n.index(0)] = e["far"]["far_x"]
+            # Other sizes mean other assignments; only equal ones need a look at every point.
+            previous.pop(m, None)
+            if sizes.get(m) == n:
+                previous[m] = c
+            sizes[m], nxt[m] = n, newc
         active = nxt
+    pts.unpersist()
     return final
 
 

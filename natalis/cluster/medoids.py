@@ -4,9 +4,9 @@ PAM's cost of swapping medoid i for candidate h splits into per-point terms:
 with D_j and E_j the distances of point j to its nearest and second-nearest
 medoid, the change is A_h + B_hi, where A_h = sum_j min(d_jh - D_j, 0) and
 B_hi sums, over the members j of medoid i, min(d_jh, E_j) - min(d_jh, D_j).
-Each block-pair task computes its share of A and B for its candidates, so one pass
-scores every swap; the driver applies the best one and repeats until no swap
-lowers the cost. Every point is a candidate, so the result is a PAM local optimum.
+Each block-pair task computes its share of A + B for its candidates, so one pass
+scores every swap of every k; the driver applies the best one of each k and repeats
+until no swap lowers a cost. Every point is a candidate, so the result is a PAM local optimum.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def _build_gain_pass(table: DataFrame, dim: int, med: np.ndarray, chosen: list[s
         if len(med) == 0:
             return pd.DataFrame({"id": a["ids"], "g": -d.sum(axis=1)})
         _, D, _ = _nearest_two(b["x"], med)
-        return pd.DataFrame({"id": a["ids"], "g": np.maximum(D[None, :] - d, 0).sum(axis=1)})
+        np.subtract(D[None, :], d, out=d)
+        return pd.DataFrame({"id": a["ids"], "g": np.maximum(d, 0, out=d).sum(axis=1)})
 
     rows = (pairs.map_pairs(table, dim, fn, schema).where(~F.col("id").isin(list(chosen)))
             .groupBy("id").agg(F.sum("g").alias("g"))
@@ -48,31 +49,48 @@ def _build_gain_pass(table: DataFrame, dim: int, med: np.ndarray, chosen: list[s
     return rows[0]
 
 
-def _swap_pass(table: DataFrame, dim: int, med: np.ndarray, med_ids: list[str]):
-    """Best (medoid index, candidate id, cost change) over all swaps."""
-    k = len(med)
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("A", T.DoubleType()),
-                           T.StructField("B", T.ArrayType(T.DoubleType()))])
-    med = np.array(med)
-    mids = set(med_ids)
+# Candidates scored at a time: their distances to a block of points stay in the processor's cache.
+CANDIDATE_ROWS = 64
+
+
+def _swap_pass(table: DataFrame, dim: int, meds: dict[int, np.ndarray],
+               med_ids: dict[int, list[str]]) -> dict[int, tuple[float, str, int]]:
+    """Best swap of each k as ``(cost change, candidate id, medoid index)``.
+
+    Distances are the same for every k, so they are computed once for all.
+    """
+    meds = {k: np.array(m) for k, m in meds.items()}
+    first = dict(zip(meds, np.cumsum([0, *map(len, meds.values())]).tolist()))  # each k's first column
+    names = [f"d{i}" for i in range(sum(map(len, meds.values())))]
+    schema = T.StructType([T.StructField("id", T.StringType()), *[T.StructField(c, T.DoubleType()) for c in names]])
+    used: dict[str, list[int]] = {}
+    for k in meds:
+        for i in med_ids[k]:
+            used.setdefault(i, []).append(k)
 
     def fn(same, a, b):
-        d = pairs.distances(a["x"], b["x"])  # candidates x points
-        n1, D, E = _nearest_two(b["x"], med)
-        mDj = np.minimum(d, D[None, :])
-        A = (mDj - D[None, :]).sum(axis=1)
-        extra = np.minimum(d, E[None, :]) - mDj
-        B = np.stack([extra[:, n1 == i].sum(axis=1) for i in range(k)], axis=1)
-        keep = np.array([i not in mids for i in a["ids"]], dtype=bool)
-        return pd.DataFrame({"id": a["ids"][keep], "A": A[keep], "B": list(B[keep])})
-
-    per = (pairs.map_pairs(table, dim, fn, schema).groupBy("id")
-           .agg(F.sum("A").alias("A"),
-                F.array(*[F.sum(F.col("B")[i]) for i in range(k)]).alias("B")))
-    best = per.select("id", F.posexplode(F.transform("B", lambda x: x)).alias("i", "b"), "A") \
-        .select("id", "i", (F.col("A") + F.col("b")).alias("delta")) \
-        .orderBy("delta", "id", "i").limit(1).collect()
-    return best[0] if best else None
+        near = []
+        for k, med in meds.items():
+            n1, D, E = _nearest_two(b["x"], med)
+            near.append((first[k], D, E, (n1[:, None] == np.arange(len(med))).astype(float)))
+        change = np.empty((len(a["x"]), len(names)))
+        for s in range(0, len(change), CANDIDATE_ROWS):
+            d = pairs.distances(a["x"][s:s + CANDIDATE_ROWS], b["x"])  # candidates x points
+            for at, D, E, own in near:
+                kept = np.minimum(d, D)  # members of other medoids may move to the candidate
+                kept -= D
+                kept = kept @ own
+                left = np.minimum(d, E)  # members of the replaced one must move
+                left -= D
+                change[s:s + CANDIDATE_ROWS, at:at + own.shape[1]] = kept.sum(axis=1, keepdims=True) - kept + left @ own
+        for row, i in enumerate(a["ids"]):
+            for k in used.get(i, ()):  # a medoid is no candidate
+                change[row, first[k]:first[k] + len(meds[k])] = np.inf
+        return pd.DataFrame(change, columns=names).assign(id=a["ids"])[["id", *names]]
+
+    per = pairs.map_pairs(table, dim, fn, schema).groupBy("id").agg(*[F.sum(c).alias(c) for c in names])
+    best = per.agg(*[F.min(F.struct(F.col(c).alias("change"), "id")).alias(c) for c in names]).first()
+    return {k: min((*best[first[k] + i], i) for i in range(len(meds[k]))) for k in meds}
 
 
 def pam(points: DataFrame, id_col: str, cols: list[str], k: int,
@@ -87,7 +105,7 @@ def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int],
     """PAM for several k over one block table: ``{k: (medoid ids, coordinates, cost)}``.
 
     BUILD is greedy, so its first k medoids are the BUILD of k: one sequence of
-    max(ks) BUILD passes serves every k, and only the SWAP phases run per k.
+    max(ks) BUILD passes serves every k. The SWAP phases of all k share their passes.
     """
     pts = points.select(F.col(id_col).cast("string").alias("id"), *cols).cache()
     blocks, nb = pairs.make_blocks(pts, "id", cols, block_rows=block_rows)
@@ -95,28 +113,26 @@ def pam_many(points: DataFrame, id_col: str, cols: list[str], ks: list[int],
     table = pairs.pair_table(blocks, nb).cache()
     coords = {}
 
-    def coord(i):
-        if i not in coords:
-            r = pts.where(F.col("id") == i).first()
-            coords[i] = np.array([r[c] for c in cols], dtype=float)
-        return coords[i]
+    def place(ids):
+        new = [i for i in ids if i not in coords]
+        if new:
+            coords.update((r["id"], [r[c] for c in cols]) for r in pts.where(F.col("id").isin(new)).collect())
+        return np.array([coords[i] for i in ids], dtype=float).reshape(len(ids), len(cols))
 
     build: list[str] = []
     for _ in range(max(ks)):
-        med = np.array([coord(i) for i in build]) if build else np.zeros((0, len(cols)))
-        build.append(_build_gain_pass(table, len(cols), med, build)["id"])
+        build.append(_build_gain_pass(table, len(cols), place(build), build)["id"])
+    active = {k: build[:k] for k in sorted(set(ks))}
     out = {}
-    for k in sorted(set(ks)):
-        med_ids = build[:k]
-        cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
-        while True:  # every swap lowers the cost, so this ends
-            med = np.array([coord(i) for i in med_ids])
-            best = _swap_pass(table, len(cols), med, med_ids)
-            if best is None or best["delta"] >= -rel_tol * max(cost, 1e-300):
-                break
-            med_ids[best["i"]] = best["id"]
-            cost = total_cost(pts, cols, np.array([coord(i) for i in med_ids]))
-        out[k] = (med_ids, np.array([coord(i) for i in med_ids]), cost)
+    while active:  # every swap lowers a cost, so this ends
+        place(sorted({i for ids in active.values() for i in ids}))
+        meds = {k: place(ids) for k, ids in active.items()}
+        costs = dict(zip(meds, total_costs(pts, cols, list(meds.values()))))
+        for k, (change, new, i) in _swap_pass(table, len(cols), meds, active).items():
+            if change < -rel_tol * max(costs[k], 1e-300):
+                active[k][i] = new
+            else:
+                out[k] = (active.pop(k), meds[k], costs[k])
     table.unpersist()
     blocks.unpersist()
     pts.unpersist()

@@ -72,12 +72,20 @@ def pair_table(blocks: DataFrame, nb: int, extras: list[str] = (), upper: bool =
     return pairs.join(left, "bi").join(right, "bj").repartition(parts, "bi", "bj")
 
 
-def distances(a: np.ndarray, b: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Euclidean distances between rows of ``a`` and ``b`` from exact differences."""
-    out = np.empty((len(a), len(b)))
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances between rows of ``a`` and ``b`` from exact differences.
+
+    Worked out column by column, a few rows of ``a`` at a time, so that what is summed up stays in the processor's cache.
+    """
+    out, bt = np.zeros((len(a), len(b))), np.ascontiguousarray(b.T)
+    chunk = max(32, 32768 // max(1, len(b)))
     for s in range(0, len(a), chunk):
-        d = a[s:s + chunk, None, :] - b[None, :, :]
-        out[s:s + chunk] = np.sqrt((d * d).sum(axis=2))
+        part = out[s:s + chunk]
+        for i, column in enumerate(bt):
+            d = a[s:s + chunk, i, None] - column
+            d *= d
+            part += d
+        np.sqrt(part, out=part)
     return out
 
 

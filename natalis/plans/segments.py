@@ -14,7 +14,7 @@ from natalis import specs
 from natalis.cluster import features as FE
 from natalis.cluster import kmeans as KM
 from natalis.plans import facility as P
-from natalis.session import output_path, scratch_path
+from natalis.session import output_path, persist_table, scratch_path
 from natalis.cluster import density as DEN
 from natalis.cluster import divisive as DIV
 from natalis.cluster import medoids as MED
@@ -39,6 +39,12 @@ PANEL_INPUTS = ["birth_records", "registry_pages", "territorial_directory", "soc
 _FEATURES: dict[tuple, str] = {}
 
 
+def _build_features(spark: SparkSession, base: str, year: int) -> DataFrame:
+    """The facility features; their raw values are stored before they are standardised, so births are counted once."""
+    raw = FE.raw_features(FE.facility_rows(P.core_panel_frame(spark, base), year))
+    return FE.with_z_scores(persist_table(raw, scratch_path(spark, f"raw_features-{P.panel_slug(base)}-{year}")))
+
+
 def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR) -> DataFrame:
     """The facility features, written once per set of inputs and read back.
 
@@ -55,7 +61,7 @@ def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR)
         except Exception:
             _FEATURES.pop(key, None)
     path = scratch_path(spark, f"facility_features-{P.panel_slug(base)}-{year}")
-    FE.facility_features(P.core_panel_frame(spark, base), year).write.parquet(path)
+    _build_features(spark, base, year).write.parquet(path)
     if version is not None:
         _FEATURES[key] = path
     return spark.read.parquet(path)
@@ -63,7 +69,7 @@ def features_table(spark: SparkSession, base: str, year: int = specs.STUDY_YEAR)
 
 def facility_features(spark: SparkSession, base: str) -> DataFrame:
     """Standardised six-feature vector per 2020 facility, written as the features table."""
-    feats = FE.facility_features(P.core_panel_frame(spark, base), specs.STUDY_YEAR)
+    feats = _build_features(spark, base, specs.STUDY_YEAR)
     path = scratch_path(spark, f"facility_features-{P.panel_slug(base)}")
     feats.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -66,6 +66,28 @@ def test_pam_for_several_k_matches_single_fits(blobs):
         assert many[k][0] == ids and many[k][2] == pytest.approx(cost)
 
 
+def test_swaps_of_several_k_share_their_passes(blobs, monkeypatch):
+    """Each pass compares all pairs of points, so their number must not grow with the number of k."""
+    df, _, _ = blobs
+    passes, one = [], medoids._swap_pass
+    monkeypatch.setattr(medoids, "_swap_pass", lambda *a: passes.append(1) or one(*a))
+    alone = []
+    for k in (2, 3, 4):
+        medoids.pam(df, "id", COLS, k)
+        alone.append(len(passes))
+        passes.clear()
+    medoids.pam_many(df, "id", COLS, [2, 3, 4])
+    assert len(passes) == max(alone)
+
+
+def test_many_models_over_one_small_file_make_several_tasks(spark, monkeypatch):
+    df = spark.range(2000).selectExpr("cast(id as string) id", "rand(1) a", "rand(2) b").coalesce(1)
+    tasks, one = set(), kmeans._lloyd_pass
+    monkeypatch.setattr(kmeans, "_lloyd_pass", lambda pts, *a: tasks.add(pts.rdd.getNumPartitions()) or one(pts, *a))
+    kmeans.fit_many(df, "id", ["a", "b"], [2], restarts=300)
+    assert min(tasks) > 1
+
+
 def test_clara_cost_is_the_full_table_cost_of_its_medoids(blobs):
     df, ids, x = blobs
     med_ids, coords, cost = medoids.clara(df, "id", COLS, 3, samples=4, seed=5)
