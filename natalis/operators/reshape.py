@@ -162,12 +162,12 @@ def count_pivot(df: DataFrame, keys: list[str], column: str, levels: list[str])
 
 
 def category_counts(df: DataFrame, keys: list[str],
-                    specs: dict[str, tuple[str, list[tuple[str, list[str]]]]],
+                    specs: dict[str, tuple[str, list[tuple[str, list[str] | list[int]]]]],
                     total: str = "n", absent: str = "zero") -> DataFrame:
     """The total and every level count of every variable, in one wide aggregate.
 
     ``specs`` maps an output prefix to ``(column, [(suffix, labels)])``; each output
-    column ``<prefix>_<suffix>`` counts rows whose column is one of ``labels``.
+    column ``<prefix>_<suffix>`` counts rows whose column is one of ``labels`` (text or numbers).
     All counts share one ``groupBy``, so the facts are shuffled once, after a
     map-side partial aggregate. With ``absent="null"`` a zero count is NULL.
     """

@@ -35,12 +35,10 @@ def correlation_screen(spark: SparkSession, base: str, year: int = specs.STUDY_Y
     Sxx = sum_p (x - mx)^2 + (N - n_p) mx^2 and Sxy = sum_p (x - mx)(y - my) +
     mx sum_p (y - my). r is NULL when either side is constant or N < 2.
     """
-    fb = P.facility_births(spark, base).where(F.col("ano") == year)
-    wide = P._long_count_frame(fb).cache()
-    levels = [(a, v, lv) for a, v, lv, _ in P._long_levels()
-              if v not in specs.SCREEN_EXCLUDED_VARIABLES]
-    esp = next(a for a, v, lv, _ in P._long_levels() if v == "tipo_premat" and lv == "espontaneo")
-    ele = next(a for a, v, lv, _ in P._long_levels() if v == "tipo_premat" and lv == "eletivo")
+    wide = P.long_counts(spark, base, year)
+    levels = [(a, v, lv) for a, v, lv in P.long_levels() if v not in specs.SCREEN_EXCLUDED_VARIABLES]
+    esp = next(a for a, v, lv in P.long_levels() if v == "tipo_premat" and lv == "espontaneo")
+    ele = next(a for a, v, lv in P.long_levels() if v == "tipo_premat" and lv == "eletivo")
     rows = wide.select(
         "cod_mun", "cnes", "n_cnes",
         _share(esp).alias("y_espontaneo"), _share(ele).alias("y_eletivo"),
