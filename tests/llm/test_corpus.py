@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -146,6 +147,24 @@ def test_pieces_encode_like_whole_texts(texts, name):
         assert encoder.encode(t) == encoder.whole(t)
 
 
+def test_bare_words_are_encoded_once():
+    """Neither case nor the white space around a word makes another piece of it."""
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Red été\nRED\tred\n\nÉTÉ  red"
+    assert encoder.encode(text) == encoder.whole(text)
+    assert set(encoder.memo) == {"red", "été"}
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_odd_space_and_case_encode_like_whole_texts(name):
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    spaces = [chr(i) for i in range(sys.maxunicode + 1) if chr(i).isspace()]
+    odd = ["", " ", "\n\n a  b ", "x<|ENDOFTEXT|> Y<|endoftext|>Z", "Σας ΟΔΟΣ’ İx", "ª µ \u0301a A\u030a",
+           "".join(map(chr, range(1, 0x500))), "A" + "".join(spaces) + "b", *(f"a{c}B" for c in spaces)]
+    for t in odd:
+        assert encoder.encode(t) == encoder.whole(t)
+
+
 def test_token_records_round_trip(spark, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     records.write_token_records(table(spark, texts), str(tmp_path / "records"), path)
